@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglens.operators import explore, popularity
+from ratinglens.operators import content, explore, features, popularity
 from ratinglens.operators import prepare as prep
 from ratinglens.session import work_path
 from ratinglens.sources import sinks, tables
@@ -210,3 +210,73 @@ def monthly_charts(spark: SparkSession, data_dir: str, n: int = 5,
 
 def best_title_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.best_title_per_year(prepared(spark, data_dir).fact)
+
+
+# ---- content-based -----------------------------------------------------------
+
+def features_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Item features, stored as a keyed table for the other content jobs."""
+    feats = features.item_features(prepared(spark, data_dir).catalog)
+    return sinks.replace_table(feats, f"{_out(spark, out_dir, 'content')}/item_features")
+
+
+def item_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return features_table(spark, data_dir, out_dir)
+
+
+def find_title(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+    """The first catalog movie carrying ``title`` (default: the top chart title)."""
+    p = prepared(spark, data_dir)
+    if title is None:
+        title = _default_title(p)
+    return features.find_title(p.catalog, title)
+
+
+def _default_title(p: prep.Prepared) -> str:
+    top = popularity.popularity_chart(p.fact, 1).select("title").first()
+    return top[0] if top else ""
+
+
+def item_neighbors(spark: SparkSession, data_dir: str, k: int = 7,
+                   out_dir: str | None = None) -> DataFrame:
+    """Seven nearest movies of every featured movie, stored for title lookups."""
+    root = _out(spark, out_dir, "content")
+    feats = features_table(spark, data_dir, root)
+    return sinks.replace_table(content.item_neighbors(feats, k), f"{root}/item_neighbors")
+
+
+def similar_titles(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+    """Up to five titles similar to ``title`` (default: the top chart title)."""
+    p = prepared(spark, data_dir)
+    if title is None:
+        title = _default_title(p)
+    feats = features.item_features(p.catalog)
+    query = features.find_title(p.catalog, title)
+    return content.similar_titles_for_movies(feats, query).select("title", "rank", "distance")
+
+
+def similar_titles_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Similar titles of every featured movie, stored as a keyed lookup table."""
+    root = _out(spark, out_dir, "content")
+    feats = features_table(spark, data_dir, root)
+    return sinks.replace_table(content.similar_titles_all(feats), f"{root}/similar_titles")
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prepared(spark, data_dir)
+    return content.user_profiles(p.kept, features.item_features(p.catalog))
+
+
+def unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prepared(spark, data_dir)
+    feats = features.item_features(p.catalog)
+    return content.unseen_items(content.user_profiles(p.kept, feats), feats, p.kept)
+
+
+def recommend_by_profile(spark: SparkSession, data_dir: str, n: int = 10,
+                         out_dir: str | None = None) -> DataFrame:
+    """Profile recommendations for every user, written to a table."""
+    p = prepared(spark, data_dir)
+    feats = features.item_features(p.catalog)
+    recs = content.recommend_by_profile(content.user_profiles(p.kept, feats), feats, p.kept, n)
+    return sinks.replace_table(recs, f"{_out(spark, out_dir, 'content')}/profile_recommendations")
