@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratinglens.operators import content, explore, features, popularity
+from ratinglens.operators import collaborative as cf
+from ratinglens.operators import collaborative_ranking as ranking
+from ratinglens.operators import content, evaluation, explore, factorization, features, popularity
 from ratinglens.operators import prepare as prep
 from ratinglens.session import work_path
 from ratinglens.sources import sinks, tables
@@ -280,3 +282,122 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, n: int = 10,
     feats = features.item_features(p.catalog)
     recs = content.recommend_by_profile(content.user_profiles(p.kept, feats), feats, p.kept, n)
     return sinks.replace_table(recs, f"{_out(spark, out_dir, 'content')}/profile_recommendations")
+
+
+# ---- collaborative filtering -------------------------------------------------
+
+def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepared(spark, data_dir).kept
+
+
+def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.assign_folds(_kept(spark, data_dir))
+
+
+def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cf.user_rating_stats(_kept(spark, data_dir))
+
+
+def _similarity(spark: SparkSession, data_dir: str, kind: str, min_support: int) -> DataFrame:
+    return (cf.user_similarity(cf.full_training(_kept(spark, data_dir)), kind, min_support)
+            .select("user_id", "other_id", "n_common", "sim"))
+
+
+def user_similarity_msd(spark: SparkSession, data_dir: str, min_support: int = 1) -> DataFrame:
+    return _similarity(spark, data_dir, "msd", min_support)
+
+
+def user_similarity_cosine(spark: SparkSession, data_dir: str, min_support: int = 1) -> DataFrame:
+    return _similarity(spark, data_dir, "cosine", min_support)
+
+
+def baseline_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    biases = cf.baseline_biases(cf.full_training(_kept(spark, data_dir)))
+    return biases.table().select("kind", "id", "bias")
+
+
+def rating_neighbors(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
+    """Neighbours of the held-out pairs of fold 0, from training folds 1-4."""
+    train, test = cf.holdout_split(_kept(spark, data_dir))
+    sims = cf.user_similarity(train, "msd", 1)
+    return cf.rating_neighbors(test, train, sims, k).drop("split")
+
+
+def _holdout_model(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    train, test = cf.holdout_split(_kept(spark, data_dir))
+    return (cf.knn_predictions(train, test, models=(model,))
+            .select("user_id", "movie_id", "rating", "estimate", "actual_k", "was_impossible"))
+
+
+def knn_basic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout_model(spark, data_dir, "knn_basic")
+
+
+def knn_means_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout_model(spark, data_dir, "knn_with_means")
+
+
+def knn_zscore_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout_model(spark, data_dir, "knn_with_zscore")
+
+
+def knn_baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _holdout_model(spark, data_dir, "knn_baseline")
+
+
+def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.cross_validate(_kept(spark, data_dir), "knn_baseline")
+
+
+def compare_collaborative_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.compare_models(_kept(spark, data_dir))
+
+
+def tune_knn_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Random search of ten settings; the refitted best model's biases and
+    similarities are stored beside the scores."""
+    root = _out(spark, out_dir, "tuning")
+    result = evaluation.random_search(_kept(spark, data_dir))
+    sinks.save_table(result.biases.table(), f"{root}/best_biases")
+    sinks.save_table(result.similarities, f"{root}/best_similarities")
+    return sinks.replace_table(result.scores, f"{root}/search_scores")
+
+
+def unrated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.unrated_pairs(_kept(spark, data_dir))
+
+
+def _titled(recs: DataFrame, catalog: DataFrame) -> DataFrame:
+    return recs.join(catalog.select("movie_id", "title"), "movie_id", "left")
+
+
+def collaborative_top_n(spark: SparkSession, data_dir: str, n: int = 10,
+                        out_dir: str | None = None) -> DataFrame:
+    """Ten best unrated kept movies per kept user, stored as the recommendations table."""
+    p = prepared(spark, data_dir)
+    recs = _titled(ranking.collaborative_ranking(p.kept, n), p.catalog).select(
+        "user_id", "rank", "movie_id", "estimate", "title")
+    return sinks.replace_table(recs, f"{_out(spark, out_dir, 'collaborative')}/recommendations")
+
+
+# ---- matrix factorisation ----------------------------------------------------
+
+def matrix_factorization(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit on folds 1-4, predict fold 0; the factors and biases are stored."""
+    root = _out(spark, out_dir, "factorization")
+    model, preds = factorization.holdout_predictions(_kept(spark, data_dir))
+    sinks.save_table(model.user_factors(), f"{root}/user_factors")
+    sinks.save_table(model.item_factors(), f"{root}/item_factors")
+    sinks.save_table(model.biases.table(), f"{root}/biases")
+    return preds
+
+
+def factorization_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return factorization.cross_validate(_kept(spark, data_dir))
+
+
+def mf_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Ten best unrated kept movies per user by the latent-factor model, with titles."""
+    p = prepared(spark, data_dir)
+    return _titled(factorization.top_n(p.kept, n), p.catalog).select(
+        "user_id", "rank", "movie_id", "estimate", "title")
