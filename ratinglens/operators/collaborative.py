@@ -314,3 +314,169 @@ def error_metrics(predictions: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return predictions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_test"), F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"))
+
+
+# Reference SQL (DuckDB dialect), appended to the prepared-table CTEs.
+FOLDS_CTE = """
+, folded AS (
+  SELECT user_id, movie_id, rating,
+         CAST(('0x' || substr(md5('42:' || CAST(user_id AS VARCHAR) || ':'
+                                  || CAST(movie_id AS VARCHAR)), 1, 8))::BIGINT % 5 AS INTEGER) AS fold
+  FROM kept)
+"""
+HOLDOUT_CTE = FOLDS_CTE + """
+, train AS (SELECT 0 AS split, user_id, movie_id, rating FROM folded WHERE fold <> 0),
+test AS (SELECT 0 AS split, user_id, movie_id, rating FROM folded WHERE fold = 0)
+"""
+CV_CTE = FOLDS_CTE + """
+, train AS (SELECT s.split, user_id, movie_id, rating
+            FROM folded, (SELECT CAST(range AS INTEGER) AS split FROM range(5)) s
+            WHERE fold <> s.split),
+test AS (SELECT fold AS split, user_id, movie_id, rating FROM folded)
+"""
+FULL_CTE = """
+, train AS (SELECT 0 AS split, user_id, movie_id, rating FROM kept)
+"""
+
+
+def _bias_sql(epochs: int = 10, reg_i: int = 10, reg_u: int = 15) -> str:
+    """The alternating bias passes unrolled into CTEs bi1, bu1, ..., biN, buN."""
+    parts = ["""
+, g AS (SELECT split, avg(rating) AS mu, coalesce(stddev_pop(rating), 0) AS sigma
+        FROM train GROUP BY split),
+r0 AS (SELECT t.split, t.user_id, t.movie_id, t.rating - g.mu AS res
+       FROM train t JOIN g USING (split)),
+bi1 AS (SELECT split, movie_id, sum(res) / (%d + count(*)) AS bi FROM r0 GROUP BY split, movie_id)""" % reg_i]
+    for e in range(1, epochs + 1):
+        if e > 1:
+            parts.append(f""",
+bi{e} AS (SELECT r.split, r.movie_id, sum(r.res - u.bu) / ({reg_i} + count(*)) AS bi
+         FROM r0 r JOIN bu{e - 1} u USING (split, user_id) GROUP BY r.split, r.movie_id)""")
+        parts.append(f""",
+bu{e} AS (SELECT r.split, r.user_id, sum(r.res - b.bi) / ({reg_u} + count(*)) AS bu
+         FROM r0 r JOIN bi{e} b USING (split, movie_id) GROUP BY r.split, r.user_id)""")
+    parts.append(f""",
+bu AS (SELECT * FROM bu{epochs}), bi AS (SELECT * FROM bi{epochs})
+""")
+    return "".join(parts)
+
+
+BIASES_CTE = _bias_sql()
+SIMS_CTE = """
+, ustats AS (SELECT split, user_id, count(*) AS n, avg(rating) AS mu_u,
+                    coalesce(stddev_pop(rating), 0) AS s_u FROM train GROUP BY split, user_id),
+pairsums AS (
+  SELECT a.split, a.user_id, b.user_id AS other_id, count(*) AS n_common,
+         sum((a.rating - b.rating) * (a.rating - b.rating)) AS sq,
+         sum(a.rating * b.rating) AS uv, sum(a.rating * a.rating) AS uu, sum(b.rating * b.rating) AS vv
+  FROM train a JOIN train b ON a.split = b.split AND a.movie_id = b.movie_id
+                            AND a.user_id <> b.user_id
+  GROUP BY a.split, a.user_id, b.user_id),
+msd AS (SELECT split, user_id, other_id, n_common, 1e0 / (1e0 + sq / n_common) AS sim FROM pairsums),
+cos AS (SELECT split, user_id, other_id, n_common,
+               CASE WHEN uu * vv > 0 THEN uv / sqrt(uu * vv) ELSE 0e0 END AS sim FROM pairsums)
+"""
+
+
+def _neighbors_sql(sims: str = "msd", k: int = 40) -> str:
+    return f"""
+, cand AS (
+  SELECT t.split, t.user_id, t.movie_id, r.user_id AS neighbor_id, s.sim, r.rating AS neighbor_rating
+  FROM test t JOIN train r ON r.split = t.split AND r.movie_id = t.movie_id AND r.user_id <> t.user_id
+  JOIN {sims} s ON s.split = t.split AND s.user_id = t.user_id AND s.other_id = r.user_id
+  WHERE s.sim > 0),
+nb AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY split, user_id, movie_id
+                               ORDER BY sim DESC, neighbor_id) AS rank FROM cand)
+  WHERE rank <= {k})
+"""
+
+
+PREDICTIONS_CTE = BIASES_CTE + SIMS_CTE + _neighbors_sql() + """
+, agg AS (
+  SELECT nb.split, nb.user_id, nb.movie_id, count(*) AS actual_k, sum(nb.sim) AS sw,
+         sum(nb.sim * nb.neighbor_rating) AS n_basic,
+         sum(nb.sim * (nb.neighbor_rating - v.mu_u)) AS n_means,
+         sum(nb.sim * (nb.neighbor_rating - v.mu_u)
+             / CASE WHEN v.s_u = 0 THEN g.sigma ELSE v.s_u END) AS n_z,
+         sum(nb.sim * (nb.neighbor_rating - g.mu - coalesce(vb.bu, 0) - coalesce(ib.bi, 0))) AS n_base
+  FROM nb JOIN ustats v ON v.split = nb.split AND v.user_id = nb.neighbor_id
+  JOIN g ON g.split = nb.split
+  LEFT JOIN bu vb ON vb.split = nb.split AND vb.user_id = nb.neighbor_id
+  LEFT JOIN bi ib ON ib.split = nb.split AND ib.movie_id = nb.movie_id
+  GROUP BY nb.split, nb.user_id, nb.movie_id),
+base AS (
+  SELECT t.split, t.user_id, t.movie_id, t.rating, coalesce(a.actual_k, 0) AS actual_k,
+         a.sw, a.n_basic, a.n_means, a.n_z, a.n_base, g.mu, g.sigma, us.mu_u,
+         CASE WHEN us.s_u = 0 THEN g.sigma ELSE us.s_u END AS s_u,
+         us.user_id IS NOT NULL AND EXISTS (SELECT 1 FROM train x WHERE x.split = t.split
+                                            AND x.movie_id = t.movie_id) AS known,
+         g.mu + coalesce(ub.bu, 0) + coalesce(ib.bi, 0) AS b_ui
+  FROM test t JOIN g ON g.split = t.split
+  LEFT JOIN agg a ON a.split = t.split AND a.user_id = t.user_id AND a.movie_id = t.movie_id
+  LEFT JOIN ustats us ON us.split = t.split AND us.user_id = t.user_id
+  LEFT JOIN bu ub ON ub.split = t.split AND ub.user_id = t.user_id
+  LEFT JOIN bi ib ON ib.split = t.split AND ib.movie_id = t.movie_id),
+preds AS (
+  SELECT 'knn_basic' AS model, split, user_id, movie_id, rating, actual_k,
+         CASE WHEN known AND actual_k >= 1 THEN n_basic / sw ELSE mu END AS raw,
+         NOT (known AND actual_k >= 1) AS was_impossible FROM base
+  UNION ALL
+  SELECT 'knn_with_means', split, user_id, movie_id, rating, actual_k,
+         CASE WHEN NOT known THEN mu WHEN actual_k >= 1 THEN mu_u + n_means / sw ELSE mu_u END,
+         NOT known FROM base
+  UNION ALL
+  SELECT 'knn_with_zscore', split, user_id, movie_id, rating, actual_k,
+         CASE WHEN NOT known THEN mu WHEN actual_k >= 1 THEN mu_u + s_u * n_z / sw ELSE mu_u END,
+         NOT known FROM base
+  UNION ALL
+  SELECT 'knn_baseline', split, user_id, movie_id, rating, actual_k,
+         CASE WHEN known AND actual_k >= 1 THEN b_ui + n_base / sw ELSE b_ui END, false FROM base),
+clipped AS (SELECT *, least(greatest(raw, 0e0), 5e0) AS estimate FROM preds)
+"""
+
+ASSIGN_FOLDS_SQL = FOLDS_CTE + "SELECT user_id, movie_id, fold FROM folded"
+USER_RATING_STATS_SQL = """
+SELECT user_id, count(*) AS n_ratings, avg(rating) AS mean_rating,
+       coalesce(stddev_pop(rating), 0) AS std_rating,
+       (SELECT avg(rating) FROM kept) AS global_mean
+FROM kept GROUP BY user_id
+"""
+USER_SIMILARITY_MSD_SQL = FULL_CTE + SIMS_CTE + "SELECT user_id, other_id, n_common, sim FROM msd WHERE sim > 0"
+USER_SIMILARITY_COSINE_SQL = FULL_CTE + SIMS_CTE + "SELECT user_id, other_id, n_common, sim FROM cos WHERE sim > 0"
+BASELINE_BIASES_SQL = FULL_CTE + BIASES_CTE + """
+SELECT 'global' AS kind, 0::BIGINT AS id, mu AS bias FROM g
+UNION ALL SELECT 'user', user_id, bu FROM bu
+UNION ALL SELECT 'movie', movie_id, bi FROM bi
+"""
+RATING_NEIGHBORS_SQL = HOLDOUT_CTE + SIMS_CTE + _neighbors_sql() + """
+SELECT user_id, movie_id, CAST(rank AS INTEGER) AS rank, neighbor_id, sim, neighbor_rating FROM nb
+"""
+
+
+def _model_sql(model: str) -> str:
+    return HOLDOUT_CTE + PREDICTIONS_CTE + f"""
+SELECT user_id, movie_id, rating, estimate, CAST(actual_k AS INTEGER) AS actual_k, was_impossible
+FROM clipped WHERE model = '{model}'
+"""
+
+
+KNN_BASIC_PREDICTIONS_SQL = _model_sql("knn_basic")
+KNN_MEANS_PREDICTIONS_SQL = _model_sql("knn_with_means")
+KNN_ZSCORE_PREDICTIONS_SQL = _model_sql("knn_with_zscore")
+KNN_BASELINE_PREDICTIONS_SQL = _model_sql("knn_baseline")
+CROSS_VALIDATE_MODEL_SQL = CV_CTE + PREDICTIONS_CTE + """
+SELECT CAST(split AS INTEGER) AS fold, count(*) AS n_test, avg(abs(estimate - rating)) AS mae,
+       sqrt(avg((estimate - rating) * (estimate - rating))) AS rmse
+FROM clipped WHERE model = 'knn_baseline' GROUP BY split
+"""
+COMPARE_COLLABORATIVE_MODELS_SQL = CV_CTE + PREDICTIONS_CTE + """
+, per_fold AS (
+  SELECT model, split, avg(abs(estimate - rating)) AS mae,
+         sqrt(avg((estimate - rating) * (estimate - rating))) AS rmse
+  FROM clipped GROUP BY model, split)
+SELECT p.model, avg(p.mae) AS mae, avg(p.rmse) AS rmse,
+       (SELECT avg(CASE WHEN c.was_impossible OR c.actual_k < 1 THEN 1e0 ELSE 0e0 END)
+        FROM clipped c WHERE c.model = p.model) AS fallback_share
+FROM per_fold p GROUP BY p.model
+"""
