@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratinglens.operators import collaborative as cf
 from ratinglens.operators import collaborative_ranking as ranking
-from ratinglens.operators import content, evaluation, explore, factorization, features, popularity
+from ratinglens.operators import (
+    catalog_updates, content, evaluation, explore, factorization, features, popularity, sketches)
+from ratinglens.plans import requests
+from ratinglens.streaming import feed
 from ratinglens.operators import prepare as prep
 from ratinglens.session import work_path
 from ratinglens.sources import sinks, tables
@@ -401,3 +404,168 @@ def mf_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     p = prepared(spark, data_dir)
     return _titled(factorization.top_n(p.kept, n), p.catalog).select(
         "user_id", "rank", "movie_id", "estimate", "title")
+
+
+# ---- sketches and catalog edits ----------------------------------------------
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_raters(tables.read_ratings(spark, data_dir))
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_rating_quantiles(prepared(spark, data_dir).current)
+
+
+def approx_item_neighbors(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    return content.approx_item_neighbors(features.item_features(prepared(spark, data_dir).catalog), k)
+
+
+def apply_movie_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalog with edits applied, stored as the new catalog table."""
+    merged = catalog_updates.apply_movie_updates(tables.read_movies(spark, data_dir),
+                                                 tables.read_movie_updates(spark, data_dir))
+    return sinks.replace_table(merged, f"{_out(spark, out_dir, 'catalog')}/movies")
+
+
+# ---- request serving -----------------------------------------------------------
+
+def popular_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.popular_requests(prepared(spark, data_dir).fact,
+                                     tables.read_rec_requests(spark, data_dir))
+
+
+def monthly_chart_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.monthly_chart_requests(prepared(spark, data_dir).fact,
+                                           tables.read_rec_requests(spark, data_dir))
+
+
+def similar_titles_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prepared(spark, data_dir)
+    return requests.similar_titles_for_requests(p.catalog, features.item_features(p.catalog),
+                                                tables.read_rec_requests(spark, data_dir))
+
+
+def collaborative_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prepared(spark, data_dir)
+    return requests.collaborative_requests(p.kept, p.catalog, tables.read_rec_requests(spark, data_dir))
+
+
+PROFILE_BATCH_SCHEMA = "position int, title string, movie_id long, user_id long"
+
+
+def profile_recommendation_batch(spark: SparkSession, data_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Profile recommendations of the requesting users, exported as CSV and read back."""
+    p = prepared(spark, data_dir)
+    batch = requests.profile_batch(p.kept, features.item_features(p.catalog),
+                                   tables.read_rec_requests(spark, data_dir))
+    path = f"{_out(spark, out_dir, 'export')}/profile_recommendations_csv"
+    sinks.export_csv(batch, path)
+    return sinks.read_csv_export(spark, path, PROFILE_BATCH_SCHEMA)
+
+
+def serve_recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request routed to its kind's answer, over ratings refreshed by the feed.
+
+    The rating feed is applied to the current ratings first, so profile and
+    collaborative answers reflect the latest ratings and withdrawals.
+    """
+    ratings = tables.read_ratings(spark, data_dir)
+    movies = tables.read_movies(spark, data_dir)
+    current = feed.apply_feed_batch(prep.current_ratings(ratings), tables.read_rating_feed(spark, data_dir))
+    dated = prep.rating_dates(current)
+    kept = prep.filtered_ratings(dated, prep.active_users(current), prep.eligible_items(current))
+    catalog = prep.parse_titles(movies)
+    fact = prep.rating_facts(kept, catalog)
+    return requests.serve_requests(fact, kept, catalog, features.item_features(catalog),
+                                   tables.read_rec_requests(spark, data_dir))
+
+
+# ---- the rating feed as a stream -------------------------------------------------
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def apply_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into the current ratings: upserts, withdrawals, quarantine.
+
+    Progress and merged state live in ``out_dir``; rerunning with the same
+    folder resumes from the last committed micro-batch.
+    """
+    root = _out(spark, out_dir, "feed")
+    current = sinks.replace_table(prep.current_ratings(tables.read_ratings(spark, data_dir)),
+                                  f"{root}/current_ratings")
+    stream = tables.stream_table(spark, data_dir, "rating_feed")
+    _run(feed.run_feed_merge(stream, f"{root}/feed_state", f"{root}/feed_quarantine",
+                             f"{root}/_checkpoint_merge"))
+    state = feed.read_version(spark, f"{root}/feed_state",
+                              feed.latest_version(spark, f"{root}/feed_state"), feed.FEED_STATE_SCHEMA)
+    return sinks.replace_table(feed.merge_ratings(current, state), f"{root}/current_ratings_merged")
+
+
+def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Invalid feed events, written to the quarantine table by the feed stream."""
+    root = _out(spark, out_dir, "feed")
+    stream = tables.stream_table(spark, data_dir, "rating_feed")
+
+    def quarantine(batch: DataFrame, batch_id: int) -> None:
+        feed.write_version(feed.feed_rejects(batch), f"{root}/feed_quarantine", batch_id)
+
+    _run(stream.writeStream.foreachBatch(quarantine)
+         .option("checkpointLocation", f"{root}/_checkpoint_quarantine")
+         .trigger(availableNow=True).start())
+    return (spark.read.schema("event_id long, arrival_time timestamp, reason string")
+            .parquet(f"{root}/feed_quarantine").select("event_id", "arrival_time", "reason"))
+
+
+def live_movie_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per movie and day, the running count and mean of new ratings from the stream."""
+    root = _out(spark, out_dir, "feed")
+    stream = tables.stream_table(spark, data_dir, "rating_feed")
+    _run(feed.run_movie_day_stats(stream, f"{root}/movie_day_stats", f"{root}/_checkpoint_stats"))
+    stats = feed.read_version(spark, f"{root}/movie_day_stats",
+                              feed.latest_version(spark, f"{root}/movie_day_stats"), feed.STATS_SCHEMA)
+    return feed.finish_stats(stats)
+
+
+def feed_arrival_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per event day, late and early arrivals and the largest delay, from first arrivals."""
+    root = _out(spark, out_dir, "feed")
+    stream = tables.stream_table(spark, data_dir, "rating_feed")
+    _run(feed.run_first_arrivals(stream, f"{root}/first_arrivals", f"{root}/_checkpoint_arrivals"))
+    firsts = feed.read_version(spark, f"{root}/first_arrivals",
+                               feed.latest_version(spark, f"{root}/first_arrivals"), feed.FIRST_ARRIVAL_SCHEMA)
+    return feed.arrival_lag(firsts)
+
+
+PROFILE_SCHEMA = "user_id long, n_items long, profile array<double>"
+
+
+def live_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """User profiles kept current by the feed: each micro-batch recomputes only
+    the profiles of users whose ratings it changed."""
+    root = _out(spark, out_dir, "feed")
+    p = prepared(spark, data_dir)
+    feats = sinks.replace_table(features.item_features(p.catalog), f"{root}/item_features")
+    current = sinks.replace_table(p.current, f"{root}/current_ratings")
+    profiles_root = f"{root}/profiles"
+    base = sinks.replace_table(content.user_profiles(current, feats), f"{root}/profiles_base")
+
+    def refresh(state: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        users = touched.select("user_id").distinct()
+        merged = feed.merge_ratings(current.join(users, "user_id", "left_semi"),
+                                    state.join(users, "user_id", "left_semi"))
+        fresh = content.user_profiles(merged, feats)
+        prev_v = feed._previous(spark, profiles_root, batch_id)
+        prev = base if prev_v is None else feed.read_version(spark, profiles_root, prev_v, PROFILE_SCHEMA)
+        feed.write_version(prev.join(users, "user_id", "left_anti").unionByName(fresh),
+                           profiles_root, batch_id)
+
+    stream = tables.stream_table(spark, data_dir, "rating_feed")
+    _run(feed.run_feed_merge(stream, f"{root}/feed_state", f"{root}/feed_quarantine",
+                             f"{root}/_checkpoint_profiles", on_batch=refresh))
+    v = feed.latest_version(spark, profiles_root)
+    return base if v is None else feed.read_version(spark, profiles_root, v, PROFILE_SCHEMA)

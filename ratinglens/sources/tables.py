@@ -101,4 +101,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not _is_directory(spark, path):
+        # A file stream watches a folder; a one-file table is matched by a
+        # glob naming exactly that file.
+        head, _, tail = path.rpartition("/")
+        path = f"{head}/{tail[:-1]}{{{tail[-1]}}}"
+    return reader.load(path)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
