@@ -16,10 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "ratinglens",
-                  shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the library's plans are tuned for."""
+                  shuffle_partitions: int = 8, driver_memory: str = "16g") -> SparkSession:
+    """A session with the settings the library's plans are tuned for.
+
+    In local mode the driver is the only executor, so its heap is the
+    memory of the whole job.
+    """
     return (
         SparkSession.builder.master(master).appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
