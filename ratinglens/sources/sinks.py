@@ -41,9 +41,15 @@ def list_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "table_name string")
 
 
+# Null fields are written as this marker so that an empty text stays empty.
+CSV_NULL = "\\N"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Export rows as CSV with a header, keeping quotes, commas and outer spaces."""
     (df.write.mode("overwrite")
+     .option("nullValue", CSV_NULL)
+     .option("emptyValue", '""')
      .option("header", "true")
      .option("quote", '"')
      .option("escape", '"')
@@ -58,6 +64,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a CSV written by :func:`export_csv` with the given schema."""
     return (spark.read.schema(schema)
             .option("header", "true")
+            .option("nullValue", CSV_NULL)
+            .option("emptyValue", "")
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", "true")
