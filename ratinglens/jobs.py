@@ -17,7 +17,7 @@ from ratinglens.operators import (
 from ratinglens.plans import requests
 from ratinglens.streaming import feed
 from ratinglens.operators import prepare as prep
-from ratinglens.session import work_path
+from ratinglens.session import materialize, work_path
 from ratinglens.sources import sinks, tables
 
 
@@ -290,7 +290,8 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, n: int = 10,
 # ---- collaborative filtering -------------------------------------------------
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir).kept
+    """Kept ratings, stored once per job: model jobs read them many times."""
+    return materialize(prepared(spark, data_dir).kept, "kept")
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,7 +379,7 @@ def collaborative_top_n(spark: SparkSession, data_dir: str, n: int = 10,
                         out_dir: str | None = None) -> DataFrame:
     """Ten best unrated kept movies per kept user, stored as the recommendations table."""
     p = prepared(spark, data_dir)
-    recs = _titled(ranking.collaborative_ranking(p.kept, n), p.catalog).select(
+    recs = _titled(ranking.collaborative_ranking(_kept(spark, data_dir), n), p.catalog).select(
         "user_id", "rank", "movie_id", "estimate", "title")
     return sinks.replace_table(recs, f"{_out(spark, out_dir, 'collaborative')}/recommendations")
 
@@ -402,7 +403,7 @@ def factorization_cross_validation(spark: SparkSession, data_dir: str) -> DataFr
 def mf_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Ten best unrated kept movies per user by the latent-factor model, with titles."""
     p = prepared(spark, data_dir)
-    return _titled(factorization.top_n(p.kept, n), p.catalog).select(
+    return _titled(factorization.top_n(_kept(spark, data_dir), n), p.catalog).select(
         "user_id", "rank", "movie_id", "estimate", "title")
 
 
@@ -447,7 +448,8 @@ def similar_titles_for_requests(spark: SparkSession, data_dir: str) -> DataFrame
 
 def collaborative_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepared(spark, data_dir)
-    return requests.collaborative_requests(p.kept, p.catalog, tables.read_rec_requests(spark, data_dir))
+    return requests.collaborative_requests(_kept(spark, data_dir), p.catalog,
+                                           tables.read_rec_requests(spark, data_dir))
 
 
 PROFILE_BATCH_SCHEMA = "position int, title string, movie_id long, user_id long"

@@ -162,8 +162,9 @@ def baseline_biases(train: DataFrame, epochs: int = 10, reg_i: float = 10.0,
     """Alternating least squares for mu + b_u + b_i, from zero biases.
 
     Each epoch sets every b_i from the current b_u, then every b_u from the
-    new b_i.  Biases are small (one row per user or movie) and each half-step
-    is checkpointed, so a lost executor costs one step, not the whole loop.
+    new b_i.  Biases are small (one row per user or movie) and each epoch's
+    result is checkpointed, so a lost executor costs one epoch, not the
+    whole loop, and the plan of an epoch never grows.
     """
     mu = global_stats(train).select("split", "mu")
     rows = cut_lineage(train.select("split", "user_id", "movie_id", "rating")
@@ -172,11 +173,13 @@ def baseline_biases(train: DataFrame, epochs: int = 10, reg_i: float = 10.0,
                        .select("split", "user_id", "movie_id", "res"))
     bu = None
     bi = None
-    for _ in range(epochs):
+    for e in range(epochs):
         with_bu = rows if bu is None else rows.join(bu, ["split", "user_id"])
         item_res = F.col("res") if bu is None else F.col("res") - F.col("bu")
-        bi = cut_lineage(with_bu.groupBy("split", "movie_id")
-                         .agg((F.sum(item_res) / (F.lit(reg_i) + F.count(F.lit(1)))).alias("bi")))
+        bi = (with_bu.groupBy("split", "movie_id")
+              .agg((F.sum(item_res) / (F.lit(reg_i) + F.count(F.lit(1)))).alias("bi")))
+        if e == epochs - 1:
+            bi = cut_lineage(bi)
         bu = cut_lineage(rows.join(bi, ["split", "movie_id"]).groupBy("split", "user_id")
                          .agg((F.sum(F.col("res") - F.col("bi"))
                                / (F.lit(reg_u) + F.count(F.lit(1)))).alias("bu")))
@@ -216,9 +219,40 @@ def rating_neighbors(pairs: DataFrame, train: DataFrame, sims: DataFrame, k: int
                     "neighbor_id", "sim", "neighbor_rating"))
 
 
+def rater_counts(train: DataFrame) -> DataFrame:
+    """(split, movie_id, n_raters) of the training rows."""
+    return train.groupBy("split", "movie_id").agg(F.count(F.lit(1)).alias("n_raters"))
+
+
+def bounded_sums(candidates: DataFrame, k: int, keys: list[str], sums: list[Column],
+                 raters: DataFrame) -> DataFrame:
+    """Aggregates over each pair's top-k candidates by (sim desc, neighbor_id asc).
+
+    A pair's candidates are raters of its movie, so a movie with at most k
+    raters never has more than k candidates per pair and all of them are
+    the top k: those rows are summed by a plain aggregate with map-side
+    combining.  Only rows of movies with more raters go through the sorting
+    window.  Each candidate row takes exactly one of the two paths.
+    """
+    small = raters.where(F.col("n_raters") <= k).select("split", "movie_id")
+    light = (candidates.join(F.broadcast(small), ["split", "movie_id"], "left_semi")
+             .groupBy(*keys).agg(*sums))
+    w = Window.partitionBy(*keys).orderBy(F.col("sim").desc(), F.col("neighbor_id").asc())
+    heavy = (candidates.join(F.broadcast(small), ["split", "movie_id"], "left_anti")
+             .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+             .groupBy(*keys).agg(*sums))
+    return light.unionByName(heavy)
+
+
 def neighbor_sums(neighbors: DataFrame, stats: DataFrame, gstats: DataFrame,
-                  biases: Biases | None, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per pair: actual_k, the weight sum and the numerators of all four estimators."""
+                  biases: Biases | None, extra_keys: tuple[str, ...] = (),
+                  k: int | None = None, raters: DataFrame | None = None) -> DataFrame:
+    """Per pair: actual_k, the weight sum and the numerators of all four estimators.
+
+    ``neighbors`` are either already the chosen neighbours, or (with ``k``
+    and the training ``raters`` counts) all candidates, of which the top k
+    per pair are summed.
+    """
     vstats = stats.select("split", F.col("user_id").alias("neighbor_id"),
                           F.col("mean_rating").alias("mu_v"), F.col("std_rating").alias("s_v"))
     rows = (neighbors.join(vstats, ["split", "neighbor_id"])
@@ -235,7 +269,10 @@ def neighbor_sums(neighbors: DataFrame, stats: DataFrame, gstats: DataFrame,
                 .join(biases.items, ["split", "movie_id"], "left"))
         b_vi = F.col("mu") + F.coalesce("b_v", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0))
         aggs.append(F.sum(w * (r - b_vi)).alias("num_base"))
-    return rows.groupBy(*extra_keys, "split", "user_id", "movie_id").agg(*aggs)
+    keys = [*extra_keys, "split", "user_id", "movie_id"]
+    if k is not None and raters is not None:
+        return bounded_sums(rows, k, keys, aggs, raters)
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def _clip(c: Column) -> Column:
@@ -303,8 +340,8 @@ def knn_predictions(train: DataFrame, test: DataFrame, models: tuple[str, ...] =
     gstats = global_stats(train)
     biases = baseline_biases(train) if "knn_baseline" in models else None
     sims = user_similarity(train, sim, min_support)
-    nb = top_neighbors(neighbor_candidates(test, train, sims), k)
-    sums = neighbor_sums(nb, stats, gstats, biases)
+    sums = neighbor_sums(neighbor_candidates(test, train, sims), stats, gstats, biases, k=k,
+                         raters=rater_counts(train))
     return estimates(test, sums, train, stats, gstats, biases, min_k, models)
 
 

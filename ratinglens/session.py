@@ -77,3 +77,15 @@ def local_path(path: str) -> str:
 
 def exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table in a fresh folder of the shared root; read it back.
+
+    Used where one large intermediate result feeds several branches of a
+    plan: it is computed once, its lineage is cut, and readers get column
+    pruning and statistics from the parquet files.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
