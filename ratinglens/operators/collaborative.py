@@ -139,6 +139,29 @@ def user_similarity(train: DataFrame, kind: str = "msd", min_support: int = MIN_
                     "n_common", "sim"))
 
 
+def similarity_from(train: DataFrame, sources: DataFrame, kind: str = "msd",
+                    min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Similarities (split, user_id, other_id, n_common, sim) from the given users only.
+
+    The self-join starts from the source users' ratings, so serving a few
+    users costs in proportion to their co-raters, not to all user pairs.
+    """
+    a = (train.join(sources.select("user_id").distinct(), "user_id", "left_semi")
+         .select("split", "movie_id", F.col("user_id").alias("u"), F.col("rating").alias("ru")))
+    b = train.select("split", "movie_id", F.col("user_id").alias("v"), F.col("rating").alias("rv"))
+    d = F.col("ru") - F.col("rv")
+    sums = (a.join(b, ["split", "movie_id"]).where(F.col("u") != F.col("v"))
+            .groupBy("split", "u", "v")
+            .agg(F.count(F.lit(1)).alias("n_common"), F.sum(d * d).alias("sq"),
+                 F.sum(F.col("ru") * F.col("rv")).alias("uv"),
+                 F.sum(F.col("ru") * F.col("ru")).alias("uu"),
+                 F.sum(F.col("rv") * F.col("rv")).alias("vv")))
+    return (sums.where(F.col("n_common") >= min_support)
+            .select("split", F.col("u").alias("user_id"), F.col("v").alias("other_id"), "n_common",
+                    SIMILARITIES[kind]().alias("sim"))
+            .where(F.col("sim") > 0))
+
+
 @dataclass(frozen=True)
 class Biases:
     """Baseline model: global mean, user biases and movie biases per split."""
