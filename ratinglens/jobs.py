@@ -9,6 +9,7 @@ checkpoint root) and return the stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratinglens.operators import collaborative as cf
 from ratinglens.operators import collaborative_ranking as ranking
@@ -494,17 +495,16 @@ def _run(query) -> None:
 def apply_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed into the current ratings: upserts, withdrawals, quarantine.
 
-    Progress and merged state live in ``out_dir``; rerunning with the same
+    Progress and event state live in ``out_dir``; rerunning with the same
     folder resumes from the last committed micro-batch.
     """
     root = _out(spark, out_dir, "feed")
     current = sinks.replace_table(prep.current_ratings(tables.read_ratings(spark, data_dir)),
                                   f"{root}/current_ratings")
     stream = tables.stream_table(spark, data_dir, "rating_feed")
-    _run(feed.run_feed_merge(stream, f"{root}/feed_state", f"{root}/feed_quarantine",
-                             f"{root}/_checkpoint_merge"))
-    state = feed.read_version(spark, f"{root}/feed_state",
-                              feed.latest_version(spark, f"{root}/feed_state"), feed.FEED_STATE_SCHEMA)
+    _run(feed.run_event_state(stream, f"{root}/events", f"{root}/_checkpoint_events",
+                              quarantine_root=f"{root}/feed_quarantine"))
+    state = feed.feed_state(feed.read_state(spark, f"{root}/events"))
     return sinks.replace_table(feed.merge_ratings(current, state), f"{root}/current_ratings_merged")
 
 
@@ -523,24 +523,38 @@ def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
             .parquet(f"{root}/feed_quarantine").select("event_id", "arrival_time", "reason"))
 
 
+STATS_SCHEMA = "movie_id long, event_date date, n_events long, avg_rating double"
+
+
 def live_movie_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per movie and day, the running count and mean of new ratings from the stream."""
+    """Per movie and day, the count and mean of new ratings, refreshed every micro-batch.
+
+    Each micro-batch recomputes only the (movie, day) groups its events touch
+    and replaces those groups in the next version of the result table.
+    """
     root = _out(spark, out_dir, "feed")
+    stats_root = f"{root}/movie_day_stats"
+
+    def refresh(state: DataFrame, copies: DataFrame, batch_id: int) -> None:
+        touched = copies.select("movie_id", feed.utc_date_of_timestamp("event_time").alias("event_date"))
+        touched = touched.where(F.col("movie_id").isNotNull()).distinct()
+        fresh = feed.movie_day_stats(state).join(touched, ["movie_id", "event_date"], "left_semi")
+        prev_v = feed._previous(spark, stats_root, batch_id)
+        prev = feed.read_version(spark, stats_root, prev_v, STATS_SCHEMA)
+        feed.write_version(prev.join(touched, ["movie_id", "event_date"], "left_anti").unionByName(fresh),
+                           stats_root, batch_id)
+
     stream = tables.stream_table(spark, data_dir, "rating_feed")
-    _run(feed.run_movie_day_stats(stream, f"{root}/movie_day_stats", f"{root}/_checkpoint_stats"))
-    stats = feed.read_version(spark, f"{root}/movie_day_stats",
-                              feed.latest_version(spark, f"{root}/movie_day_stats"), feed.STATS_SCHEMA)
-    return feed.finish_stats(stats)
+    _run(feed.run_event_state(stream, f"{root}/events", f"{root}/_checkpoint_stats", on_batch=refresh))
+    return feed.read_version(spark, stats_root, feed.latest_version(spark, stats_root), STATS_SCHEMA)
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per event day, late and early arrivals and the largest delay, from first arrivals."""
     root = _out(spark, out_dir, "feed")
     stream = tables.stream_table(spark, data_dir, "rating_feed")
-    _run(feed.run_first_arrivals(stream, f"{root}/first_arrivals", f"{root}/_checkpoint_arrivals"))
-    firsts = feed.read_version(spark, f"{root}/first_arrivals",
-                               feed.latest_version(spark, f"{root}/first_arrivals"), feed.FIRST_ARRIVAL_SCHEMA)
-    return feed.arrival_lag(firsts)
+    _run(feed.run_event_state(stream, f"{root}/events", f"{root}/_checkpoint_arrivals"))
+    return feed.arrival_lag(feed.read_state(spark, f"{root}/events"))
 
 
 PROFILE_SCHEMA = "user_id long, n_items long, profile array<double>"
@@ -556,10 +570,10 @@ def live_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
     profiles_root = f"{root}/profiles"
     base = sinks.replace_table(content.user_profiles(current, feats), f"{root}/profiles_base")
 
-    def refresh(state: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        users = touched.select("user_id").distinct()
+    def refresh(state: DataFrame, copies: DataFrame, batch_id: int) -> None:
+        users = copies.select("user_id").distinct()
         merged = feed.merge_ratings(current.join(users, "user_id", "left_semi"),
-                                    state.join(users, "user_id", "left_semi"))
+                                    feed.feed_state(state.join(users, "user_id", "left_semi")))
         fresh = content.user_profiles(merged, feats)
         prev_v = feed._previous(spark, profiles_root, batch_id)
         prev = base if prev_v is None else feed.read_version(spark, profiles_root, prev_v, PROFILE_SCHEMA)
@@ -567,7 +581,7 @@ def live_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
                            profiles_root, batch_id)
 
     stream = tables.stream_table(spark, data_dir, "rating_feed")
-    _run(feed.run_feed_merge(stream, f"{root}/feed_state", f"{root}/feed_quarantine",
-                             f"{root}/_checkpoint_profiles", on_batch=refresh))
+    _run(feed.run_event_state(stream, f"{root}/events", f"{root}/_checkpoint_profiles",
+                              on_batch=refresh))
     v = feed.latest_version(spark, profiles_root)
     return base if v is None else feed.read_version(spark, profiles_root, v, PROFILE_SCHEMA)
