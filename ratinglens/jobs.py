@@ -539,7 +539,7 @@ def live_movie_stats(spark: SparkSession, data_dir: str, out_dir: str | None = N
         touched = copies.select("movie_id", feed.utc_date_of_timestamp("event_time").alias("event_date"))
         touched = touched.where(F.col("movie_id").isNotNull()).distinct()
         fresh = feed.movie_day_stats(state).join(touched, ["movie_id", "event_date"], "left_semi")
-        prev_v = feed._previous(spark, stats_root, batch_id)
+        prev_v = feed.previous_version(spark, stats_root, batch_id)
         prev = feed.read_version(spark, stats_root, prev_v, STATS_SCHEMA)
         feed.write_version(prev.join(touched, ["movie_id", "event_date"], "left_anti").unionByName(fresh),
                            stats_root, batch_id)
@@ -575,7 +575,7 @@ def live_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
         merged = feed.merge_ratings(current.join(users, "user_id", "left_semi"),
                                     feed.feed_state(state.join(users, "user_id", "left_semi")))
         fresh = content.user_profiles(merged, feats)
-        prev_v = feed._previous(spark, profiles_root, batch_id)
+        prev_v = feed.previous_version(spark, profiles_root, batch_id)
         prev = base if prev_v is None else feed.read_version(spark, profiles_root, prev_v, PROFILE_SCHEMA)
         feed.write_version(prev.join(users, "user_id", "left_anti").unionByName(fresh),
                            profiles_root, batch_id)
