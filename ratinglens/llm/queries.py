@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratinglens.llm.quality_rules import quality_rules
+from ratinglens.llm.sharding import place_on_shards
+from ratinglens.llm.simhash import simhash_groups
+from ratinglens.llm.url_filter import filter_urls
 from ratinglens.sources.tables import table_path
 
+SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -20,3 +32,18 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics, base rules and the n-gram score's verdict for every document."""
     return quality_rules(read(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, by doc_id."""
+    return place_on_shards(read(spark, data_dir, "documents"), SHARDS).select("doc_id", "slot", "shard", "n_chars")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: three-word shingles, at most two bits apart."""
+    return simhash_groups(read(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crawled page may enter the corpus, judged by its URL."""
+    return filter_urls(read(spark, data_dir, "pages"), URL_RULES)
