@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratinglens.llm.decontamination import contained_items
+from ratinglens.llm.packing import pack_pieces, read_tokenizer, token_pieces
 from ratinglens.llm.quality_rules import quality_rules
 from ratinglens.llm.sharding import place_on_shards
 from ratinglens.llm.simhash import simhash_groups
@@ -47,3 +50,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each crawled page may enter the corpus, judged by its URL."""
     return filter_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, with the share of its shingles found."""
+    return contained_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document piece in sequences of 4096 tokens, with a checksum of its token ids."""
+    pieces = token_pieces(read(spark, data_dir, "documents"), read_tokenizer())
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(checked)

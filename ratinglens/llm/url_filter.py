@@ -75,15 +75,17 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = (),
     verdicts = {host + path: verdict for verdict, host, path in rules}
     terms = dict.fromkeys(soft, 1) | dict.fromkeys(strict, REJECT_AT)
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("rule string, weight int, verdict string")
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         automaton = build_automaton(terms)
-        for batch in batches:
-            batch["rule"] = [matching_rule(by_host, h, p) for h, p in zip(batch["host"], batch["path"], strict=True)]
-            batch["weight"] = [url_weight(automaton, url) if url else 0 for url in batch["url"]]
-            batch["verdict"] = [verdicts[rule] if rule else "block" if weight >= REJECT_AT else "allow"
-                                for rule, weight in zip(batch["rule"], batch["weight"], strict=True)]
-            yield batch.drop(columns="url")
+        for urls, hosts, paths in batches:
+            rule = [matching_rule(by_host, h, p) for h, p in zip(hosts, paths, strict=True)]
+            weight = [url_weight(automaton, url) if url else 0 for url in urls]
+            verdict = [verdicts[r] if r else "block" if w >= REJECT_AT else "allow"
+                       for r, w in zip(rule, weight, strict=True)]
+            yield pd.DataFrame({"rule": rule, "weight": weight, "verdict": verdict})
 
     host, path = url_parts(F.col("url"))
-    return pages.select("page_id", "url", host.alias("host"), path.alias("path")).mapInPandas(
-        judge, "page_id bigint, host string, path string, rule string, weight int, verdict string")
+    return (pages.select("page_id", "url", host.alias("host"), path.alias("path"))
+            .select("page_id", "host", "path", judge("url", "host", "path").alias("judged"))
+            .select("page_id", "host", "path", "judged.*"))
