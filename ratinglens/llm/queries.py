@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.llm.decontamination import contained_items
 from ratinglens.llm.packing import pack_pieces, read_tokenizer, token_pieces
 from ratinglens.llm.quality_rules import quality_rules
+from ratinglens.llm.secret_scan import scan_secrets
 from ratinglens.llm.sharding import place_on_shards
 from ratinglens.llm.simhash import simhash_groups
 from ratinglens.llm.url_filter import filter_urls
@@ -62,3 +63,22 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = token_pieces(read(spark, data_dir, "documents"), read_tokenizer())
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_pieces(checked)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the credentials in every document.
+
+    Places are listed as kind:start:end; the checksum covers those that the
+    patterns found, so it does not change with the trained network.
+    """
+    found = scan_secrets(read(spark, data_dir, "documents"))
+    by_pattern = F.filter("found", lambda span: span["kind"] != "learned")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), count("learned"),
+                        F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
