@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ratinglens.llm.text import broadcast_below, shingle, words
+from ratinglens.llm.text import broadcast_below, drop_documents, shingle, words
 from ratinglens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -84,6 +84,4 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    found = materialize(contained_items(docs, benchmark).select(F.col("doc_id").alias("found_doc")).distinct(), "found")
-    return docs.join(broadcast_below(found, found.count(), BROADCAST_ROWS),
-                     F.col("doc_id").eqNullSafe(F.col("found_doc")), "left_anti")
+    return drop_documents(docs, contained_items(docs, benchmark).select("doc_id"))

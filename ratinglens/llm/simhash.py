@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.llm.components import connected_components
-from ratinglens.llm.text import bounded_sample, shingle, words
+from ratinglens.llm.text import bounded_sample, drop_documents, shingle, words
 from ratinglens.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -189,3 +189,14 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     return (coded.join(labelled, "code", "left")
             .select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"),
                     F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """The document with the smallest doc_id of each near-duplicate group, with all its columns.
+
+    Documents without a doc_id belong to no group and stay, as do repeated rows
+    of a doc_id that stays.
+    """
+    groups = simhash_groups(docs, shingle_words, max_distance)
+    dropped = groups.where("doc_id <> component_id").select("doc_id")
+    return drop_documents(docs, dropped)

@@ -11,7 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratinglens.session import materialize
+
 WHITE_SPACE = " \t\n\x0b\f\r"
+MAX_BROADCAST_IDS = 1_000_000
 GAP = r"[\x20\x09-\x0D]+"
 
 
@@ -35,6 +38,17 @@ def broadcast_below(df: DataFrame, n_rows: int, limit: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= limit else df
 
 
+def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in the one column of ``ids``; a null there drops null ids.
+
+    Up to MAX_BROADCAST_IDS ids are broadcast, so the texts are not shuffled; more
+    are left to a shuffle join.
+    """
+    ids = materialize(ids.toDF("dropped_id").distinct(), "dropped")
+    return docs.join(broadcast_below(ids, ids.count(), MAX_BROADCAST_IDS),
+                     docs["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
+
+
 def bounded_sample(df: DataFrame, key: str, bound: int) -> DataFrame:
     """About ``bound`` rows chosen by a hash of ``key``, the same ones on every run; all rows if fewer."""
     every = -(-df.count() // bound) or 1
