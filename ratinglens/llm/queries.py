@@ -11,6 +11,7 @@ from ratinglens.llm.quality_rules import quality_rules
 from ratinglens.llm.secret_scan import scan_secrets
 from ratinglens.llm.sharding import place_on_shards
 from ratinglens.llm.simhash import simhash_groups
+from ratinglens.llm.substring_dedup import drop_repeated_passages
 from ratinglens.llm.url_filter import filter_urls
 from ratinglens.sources.tables import table_path
 
@@ -82,3 +83,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"), count("learned"),
                         F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage of 20 words, and a checksum of the rest."""
+    return drop_repeated_passages(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
