@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.llm.decontamination import contained_items
 from ratinglens.llm.packing import pack_pieces, read_tokenizer, token_pieces
+from ratinglens.llm.quality_classifier import classify_quality
 from ratinglens.llm.quality_rules import quality_rules
 from ratinglens.llm.secret_scan import scan_secrets
 from ratinglens.llm.sharding import place_on_shards
@@ -89,3 +90,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier passage of 20 words, and a checksum of the rest."""
     return drop_repeated_passages(read(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that every document is good and not toxic, from its text and the record of its source."""
+    labels = read(spark, data_dir, "labels").select(
+        "doc_id", F.when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).otherwise(0).alias("good"))
+    return classify_quality(read(spark, data_dir, "documents"), labels)
