@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ratinglens.llm.text import broadcast_below, drop_documents, shingle, words
+from ratinglens.llm.text import broadcast_below, drop_documents, let, shingle, words
 from ratinglens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -23,9 +23,11 @@ MIN_CONTAINMENT = 0.8
 BROADCAST_ROWS = 500_000
 
 
-def _shingles(ws: Column, size: int) -> Column:
-    return F.array_distinct(F.slice(F.transform(ws, lambda w, i: shingle(ws, w, i, size)), F.lit(1),
-                                    F.greatest(F.size(ws) - (size - 1), F.lit(0))))
+def text_shingles(text: Column, size: int) -> Column:
+    """The distinct word shingles of a text in lower case; none if it is shorter than one."""
+    return let(words(F.lower(text)), lambda ws: F.array_distinct(F.slice(
+        F.transform(ws, lambda w, i: shingle(ws, w, i, size)), F.lit(1),
+        F.greatest(F.size(ws) - (size - 1), F.lit(0)))))
 
 
 def item_signatures(items: DataFrame, min_containment: float) -> DataFrame:
@@ -56,8 +58,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     the largest containment counts.  Other columns are ignored.
     """
     items = materialize(
-        benchmark.where("item_id IS NOT NULL").select("item_id", words(F.lower("text")).alias("ws"))
-        .select("item_id", _shingles(F.col("ws"), shingle_words).alias("shingles"))
+        benchmark.where("item_id IS NOT NULL").select("item_id", text_shingles(F.col("text"), shingle_words).alias("shingles"))
         .where(F.size("shingles") > 0).distinct(), "benchmark_items")
     signatures = materialize(item_signatures(items, min_containment), "item_signatures")
     windows = (
@@ -69,17 +70,16 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
         windows.join(broadcast_below(signatures, signatures.count(), BROADCAST_ROWS), "h")
         .select(F.col("doc_id").alias("found_doc"), F.col("signed_item").alias("item_id")).distinct(), "candidates")
     pairs = candidates.join(items, "item_id")
-    held = _shingles(F.col("ws"), shingle_words)
+    shared = F.array_intersect("shingles", text_shingles(F.col("text"), shingle_words))
     return (
         docs.select("doc_id", "text")
         .join(broadcast_below(pairs, candidates.count(), BROADCAST_ROWS // 10),
               F.col("doc_id").eqNullSafe(F.col("found_doc")))
-        .select("doc_id", "item_id", "shingles", words(F.lower("text")).alias("ws"))
-        .select("doc_id", "item_id", F.size("shingles").alias("n_shingles"),
-                (F.size(F.array_intersect("shingles", held)) / F.size("shingles")).alias("containment"))
-        .where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "item_id").agg(F.max_by("n_shingles", "containment").alias("n_shingles"),
-                                          F.max("containment").alias("containment")))
+        .select("doc_id", "item_id", F.size("shingles").alias("n"), F.size(shared).alias("n_shared"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max_by("n", F.col("n_shared") / F.col("n")).alias("n_shingles"),
+             F.max(F.col("n_shared") / F.col("n")).alias("containment"))
+        .where(F.col("containment") >= min_containment))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
