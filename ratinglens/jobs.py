@@ -492,96 +492,43 @@ def _run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def apply_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the feed into the current ratings: upserts, withdrawals, quarantine.
-
-    Progress and event state live in ``out_dir``; rerunning with the same
-    folder resumes from the last committed micro-batch.
-    """
+def _collected(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """The folder whose event log now holds everything that has arrived in the feed."""
     root = _out(spark, out_dir, "feed")
-    current = sinks.replace_table(prep.current_ratings(tables.read_ratings(spark, data_dir)),
-                                  f"{root}/current_ratings")
-    stream = tables.stream_table(spark, data_dir, "rating_feed")
-    _run(feed.run_event_state(stream, f"{root}/events", f"{root}/_checkpoint_events",
-                              quarantine_root=f"{root}/feed_quarantine"))
-    state = feed.feed_state(feed.read_state(spark, f"{root}/events"))
-    return sinks.replace_table(feed.merge_ratings(current, state), f"{root}/current_ratings_merged")
+    _run(feed.collect_events(tables.stream_table(spark, data_dir, "rating_feed"), root))
+    return root
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Invalid feed events, written to the quarantine table by the feed stream."""
-    root = _out(spark, out_dir, "feed")
-    stream = tables.stream_table(spark, data_dir, "rating_feed")
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        feed.write_version(feed.feed_rejects(batch), f"{root}/feed_quarantine", batch_id)
+def apply_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into the current ratings table: upserts, withdrawals, quarantine.
 
-    _run(stream.writeStream.foreachBatch(quarantine)
-         .option("checkpointLocation", f"{root}/_checkpoint_quarantine")
-         .trigger(availableNow=True).start())
-    return (spark.read.schema("event_id long, arrival_time timestamp, reason string")
-            .parquet(f"{root}/feed_quarantine").select("event_id", "arrival_time", "reason"))
+    Rerunning with the same ``out_dir`` reads only events that arrived since.
+    """
+    root = _collected(spark, data_dir, out_dir)
+    current = prep.current_ratings(tables.read_ratings(spark, data_dir))
+    return sinks.replace_table(feed.merge_ratings(current, feed.feed_state(feed.read_events(spark, root))),
+                               f"{root}/current_ratings")
 
 
-STATS_SCHEMA = "movie_id long, event_date date, n_events long, avg_rating double"
+def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Invalid feed events, set aside by the stream that collects the feed."""
+    root = _collected(spark, data_dir, out_dir)
+    return feed.read_log(spark, f"{root}/feed_quarantine", "event_id long, arrival_time timestamp, reason string")
 
 
 def live_movie_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per movie and day, the count and mean of new ratings, refreshed every micro-batch.
-
-    Each micro-batch recomputes only the (movie, day) groups its events touch
-    and replaces those groups in the next version of the result table.
-    """
-    root = _out(spark, out_dir, "feed")
-    stats_root = f"{root}/movie_day_stats"
-
-    def refresh(state: DataFrame, copies: DataFrame, batch_id: int) -> None:
-        touched = copies.select("movie_id", feed.utc_date_of_timestamp("event_time").alias("event_date"))
-        touched = touched.where(F.col("movie_id").isNotNull()).distinct()
-        fresh = feed.movie_day_stats(state).join(touched, ["movie_id", "event_date"], "left_semi")
-        prev_v = feed.previous_version(spark, stats_root, batch_id)
-        prev = feed.read_version(spark, stats_root, prev_v, STATS_SCHEMA)
-        feed.write_version(prev.join(touched, ["movie_id", "event_date"], "left_anti").unionByName(fresh),
-                           stats_root, batch_id)
-
-    stream = tables.stream_table(spark, data_dir, "rating_feed")
-    _run(feed.run_event_state(stream, f"{root}/events", f"{root}/_checkpoint_stats", on_batch=refresh))
-    return feed.read_version(spark, stats_root, feed.latest_version(spark, stats_root), STATS_SCHEMA)
+    """Per movie and day, the count and mean of new ratings, brought up to date with the feed."""
+    root = _collected(spark, data_dir, out_dir)
+    return sinks.replace_table(feed.movie_day_stats(feed.read_events(spark, root)), f"{root}/movie_day_stats")
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per event day, late and early arrivals and the largest delay, from first arrivals."""
-    root = _out(spark, out_dir, "feed")
-    stream = tables.stream_table(spark, data_dir, "rating_feed")
-    _run(feed.run_event_state(stream, f"{root}/events", f"{root}/_checkpoint_arrivals"))
-    return feed.arrival_lag(feed.read_state(spark, f"{root}/events"))
-
-
-PROFILE_SCHEMA = "user_id long, n_items long, profile array<double>"
+    return feed.arrival_lag(feed.read_events(spark, _collected(spark, data_dir, out_dir)))
 
 
 def live_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """User profiles kept current by the feed: each micro-batch recomputes only
-    the profiles of users whose ratings it changed."""
-    root = _out(spark, out_dir, "feed")
-    p = prepared(spark, data_dir)
-    feats = sinks.replace_table(features.item_features(p.catalog), f"{root}/item_features")
-    current = sinks.replace_table(p.current, f"{root}/current_ratings")
-    profiles_root = f"{root}/profiles"
-    base = sinks.replace_table(content.user_profiles(current, feats), f"{root}/profiles_base")
-
-    def refresh(state: DataFrame, copies: DataFrame, batch_id: int) -> None:
-        users = copies.select("user_id").distinct()
-        merged = feed.merge_ratings(current.join(users, "user_id", "left_semi"),
-                                    feed.feed_state(state.join(users, "user_id", "left_semi")))
-        fresh = content.user_profiles(merged, feats)
-        prev_v = feed.previous_version(spark, profiles_root, batch_id)
-        prev = base if prev_v is None else feed.read_version(spark, profiles_root, prev_v, PROFILE_SCHEMA)
-        feed.write_version(prev.join(users, "user_id", "left_anti").unionByName(fresh),
-                           profiles_root, batch_id)
-
-    stream = tables.stream_table(spark, data_dir, "rating_feed")
-    _run(feed.run_event_state(stream, f"{root}/events", f"{root}/_checkpoint_profiles",
-                              on_batch=refresh))
-    v = feed.latest_version(spark, profiles_root)
-    return base if v is None else feed.read_version(spark, profiles_root, v, PROFILE_SCHEMA)
+    """User profiles from the ratings as the feed has left them and the catalog's present features."""
+    current = apply_rating_feed(spark, data_dir, out_dir)
+    feats = features.item_features(prepared(spark, data_dir).catalog)
+    return content.user_profiles(current, feats)

@@ -58,16 +58,16 @@ def rating_rejects(ratings: DataFrame) -> DataFrame:
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest valid rating of each movie.
 
-    The latest row is the one with the largest ``epoch_s``, ties by the
-    larger rating: a ``max`` over a struct, which Spark aggregates partially
-    before the shuffle, so repeated rows and hot movies never pile up in one
-    task and the answer does not depend on file order.
+    The latest row is the one with the largest ``epoch_s``, ties by the larger
+    rating.  Both fit one number, time first and half stars in the last four bits,
+    so the ``max`` is a plain hash aggregate that is combined before the shuffle:
+    no sort, no pile-up of repeated rows, and no dependence on file order.
     """
+    packed = F.col("epoch_s") * 16 + (F.col("rating") * 2).cast("long")
     return (valid_ratings(ratings)
-            .groupBy("user_id", "movie_id")
-            .agg(F.max(F.struct("epoch_s", "rating")).alias("latest"))
-            .select("user_id", "movie_id", F.col("latest.rating").alias("rating"),
-                    F.col("latest.epoch_s").alias("epoch_s")))
+            .groupBy("user_id", "movie_id").agg(F.max(packed).alias("latest"))
+            .select("user_id", "movie_id", (F.col("latest").bitwiseAND(F.lit(15)) / 2).alias("rating"),
+                    F.shiftright("latest", 4).alias("epoch_s")))
 
 
 def rating_dates(current: DataFrame) -> DataFrame:

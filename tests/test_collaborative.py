@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frame_rows import rows
 from ratinglens import jobs
 from ratinglens.operators import collaborative as cf
 from ratinglens.operators import collaborative_ranking as ranking

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frame_rows import rows
 from ratinglens import jobs
 from ratinglens.operators import content, features
 from ratinglens.operators.vector_search import cosine_top_k

@@ -1,6 +1,6 @@
 """Popularity scores and charts on the hand-computed example."""
 
-from conftest import rows
+from frame_rows import rows
 from ratinglens.operators import popularity as Pop
 
 FACT = [

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frame_rows import rows
 from ratinglens import jobs
 from ratinglens.operators import catalog_updates, sketches
 from ratinglens.sources import tables

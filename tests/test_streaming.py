@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import rows
+from frame_rows import rows
 from ratinglens import jobs
 from ratinglens.operators import prepare as P
 from ratinglens.sources import tables
@@ -72,3 +72,20 @@ def test_arrival_lag_counts_first_arrivals(spark, small, tmp_path):
     got = rows(jobs.feed_arrival_lag(spark, small, str(tmp_path / "lag")))
     events = tables.read_rating_feed(spark, small)
     assert sum(r[1] for r in got) == events.select("event_id").distinct().count()
+
+
+def test_feed_jobs_can_share_a_folder_in_any_order(spark, small, tmp_path):
+    """Files arrive between runs of two jobs that keep one event log."""
+    table = pq.read_table(os.path.join(small, "rating_feed.parquet"))
+    third = table.num_rows // 3
+    orders = [(jobs.apply_rating_feed, jobs.feed_arrival_lag), (jobs.feed_arrival_lag, jobs.apply_rating_feed)]
+    want = {job: rows(job(spark, small, str(tmp_path / job.__name__))) for job in orders[0]}
+    for n, order in enumerate(orders):
+        src, out = tmp_path / f"data{n}", str(tmp_path / f"shared{n}")
+        (src / "rating_feed.parquet").mkdir(parents=True)
+        os.symlink(os.path.join(small, "ratings.parquet"), src / "ratings.parquet")
+        for part, job in enumerate([order[0], order[0], order[1]]):
+            pq.write_table(table.slice(part * third, third if part < 2 else None), src / f"rating_feed.parquet/part-{part}.parquet")
+            got = rows(job(spark, str(src), out))
+        assert got == want[order[1]]
+        assert rows(order[0](spark, str(src), out)) == want[order[0]]
