@@ -32,8 +32,19 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def prepared(spark: SparkSession, data_dir: str) -> prep.Prepared:
-    """All prepared tables of ``data_dir`` as one lazy plan."""
-    return prep.prepare(tables.read_ratings(spark, data_dir), tables.read_movies(spark, data_dir))
+    """All prepared tables of ``data_dir``; the current ratings are stored once, the rest is lazy.
+
+    Both activity filters and the kept ratings read the stored table, so the
+    raw log is scanned and shuffled once.
+    """
+    ratings = tables.read_ratings(spark, data_dir)
+    current = materialize(prep.current_ratings(ratings), "current_ratings")
+    return prep.prepare(ratings, tables.read_movies(spark, data_dir), current)
+
+
+def catalog_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with parsed titles; reads no ratings."""
+    return prep.parse_titles(tables.read_movies(spark, data_dir))
 
 
 # ---- ingestion and preparation -------------------------------------------
@@ -93,7 +104,7 @@ def filtered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared(spark, data_dir).catalog
+    return catalog_of(spark, data_dir)
 
 
 def title_parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,11 +160,11 @@ def genre_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.title_frequencies(prepared(spark, data_dir).catalog)
+    return explore.title_frequencies(catalog_of(spark, data_dir))
 
 
 def genre_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.genre_vocabulary(prepared(spark, data_dir).catalog)
+    return explore.genre_vocabulary(catalog_of(spark, data_dir))
 
 
 def genre_views_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +233,7 @@ def best_title_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Item features, stored as a keyed table for the other content jobs."""
-    feats = features.item_features(prepared(spark, data_dir).catalog)
+    feats = features.item_features(catalog_of(spark, data_dir))
     return sinks.replace_table(feats, f"{_out(spark, out_dir, 'content')}/item_features")
 
 
@@ -231,16 +242,13 @@ def item_features(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def find_title(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
-    """The first catalog movie carrying ``title`` (default: the top chart title)."""
-    p = prepared(spark, data_dir)
-    if title is None:
-        title = _default_title(p)
-    return features.find_title(p.catalog, title)
+    """The first catalog movie carrying ``title`` (default: the title of the catalog's first movie)."""
+    catalog = catalog_of(spark, data_dir)
+    return features.find_title(catalog, _first_title(catalog) if title is None else title)
 
 
-def _default_title(p: prep.Prepared) -> str:
-    top = popularity.popularity_chart(p.fact, 1).select("title").first()
-    return top[0] if top else ""
+def _first_title(catalog: DataFrame) -> str:
+    return catalog.agg(F.min_by("title", "movie_id")).first()[0] or ""
 
 
 def item_neighbors(spark: SparkSession, data_dir: str, k: int = 7,
@@ -252,13 +260,10 @@ def item_neighbors(spark: SparkSession, data_dir: str, k: int = 7,
 
 
 def similar_titles(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
-    """Up to five titles similar to ``title`` (default: the top chart title)."""
-    p = prepared(spark, data_dir)
-    if title is None:
-        title = _default_title(p)
-    feats = features.item_features(p.catalog)
-    query = features.find_title(p.catalog, title)
-    return content.similar_titles_for_movies(feats, query).select("title", "rank", "distance")
+    """Up to five titles similar to ``title`` (default: the title of the catalog's first movie)."""
+    catalog = catalog_of(spark, data_dir)
+    query = features.find_title(catalog, _first_title(catalog) if title is None else title)
+    return content.similar_titles_for_movies(features.item_features(catalog), query).select("title", "rank", "distance")
 
 
 def similar_titles_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -419,7 +424,7 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_neighbors(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
-    return content.approx_item_neighbors(features.item_features(prepared(spark, data_dir).catalog), k)
+    return content.approx_item_neighbors(features.item_features(catalog_of(spark, data_dir)), k)
 
 
 def apply_movie_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -530,5 +535,5 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def live_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """User profiles from the ratings as the feed has left them and the catalog's present features."""
     current = apply_rating_feed(spark, data_dir, out_dir)
-    feats = features.item_features(prepared(spark, data_dir).catalog)
+    feats = features.item_features(catalog_of(spark, data_dir))
     return content.user_profiles(current, feats)

@@ -188,11 +188,14 @@ class Prepared:
     fact: DataFrame
 
 
-def prepare(ratings: DataFrame, movies: DataFrame,
+def prepare(ratings: DataFrame, movies: DataFrame, current: DataFrame | None = None,
             user_lo: int = USER_LO, user_hi: int = USER_HI,
             item_lo: int = ITEM_LO, item_hi: int = ITEM_HI) -> Prepared:
-    """Build every prepared table from the raw rating log and catalog."""
-    current = current_ratings(ratings)
+    """Build every prepared table from the raw rating log and catalog.
+
+    ``current`` may pass the stored result of :func:`current_ratings`.
+    """
+    current = current_ratings(ratings) if current is None else current
     dated = rating_dates(current)
     users = active_users(current, user_lo, user_hi)
     items = eligible_items(current, item_lo, item_hi)
