@@ -258,10 +258,10 @@ def bounded_sums(candidates: DataFrame, k: int, keys: list[str], sums: list[Colu
     window.  Each candidate row takes exactly one of the two paths.
     """
     small = raters.where(F.col("n_raters") <= k).select("split", "movie_id")
-    light = (candidates.join(F.broadcast(small), ["split", "movie_id"], "left_semi")
+    light = (candidates.join(small, ["split", "movie_id"], "left_semi")
              .groupBy(*keys).agg(*sums))
     w = Window.partitionBy(*keys).orderBy(F.col("sim").desc(), F.col("neighbor_id").asc())
-    heavy = (candidates.join(F.broadcast(small), ["split", "movie_id"], "left_anti")
+    heavy = (candidates.join(small, ["split", "movie_id"], "left_anti")
              .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
              .groupBy(*keys).agg(*sums))
     return light.unionByName(heavy)
