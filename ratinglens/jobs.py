@@ -140,6 +140,16 @@ def prepare_rating_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
     return sinks.replace_table(prep.rating_facts(kept, catalog), f"{root}/fact")
 
 
+PREPARED_TABLES = ("active_users", "catalog", "dated", "eligible_items", "fact", "kept", "rating_rejects")
+
+
+def list_stored_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The prepared tables of a rebuilt store with their numbers of rows, as the store holds them."""
+    root = _out(spark, out_dir, "prepared")
+    prepare_rating_tables(spark, data_dir, root)
+    return sinks.list_tables(spark, root, PREPARED_TABLES)
+
+
 # ---- exploration -----------------------------------------------------------
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,6 +228,11 @@ def popularity_chart(spark: SparkSession, data_dir: str, n: int = 10,
     return sinks.replace_table(chart, f"{_out(spark, out_dir, 'charts')}/popularity_chart")
 
 
+def popularity_chart_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The chart of every month as its refresh would have published it."""
+    return popularity.chart_history(prepared(spark, data_dir).fact, n)
+
+
 def monthly_charts(spark: SparkSession, data_dir: str, n: int = 5,
                    out_dir: str | None = None) -> DataFrame:
     """Charts of every calendar month, stored in place of the previous ones."""
@@ -390,6 +405,20 @@ def collaborative_top_n(spark: SparkSession, data_dir: str, n: int = 10,
     return sinks.replace_table(recs, f"{_out(spark, out_dir, 'collaborative')}/recommendations")
 
 
+def compare_recommendation_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Held-out ratings found by the popularity, taste-profile and collaborative lists of each user."""
+    catalog = catalog_of(spark, data_dir)
+    train, held_out = (materialize(df.drop("split"), "split") for df in cf.holdout_split(_kept(spark, data_dir)))
+    users = materialize(train.select("user_id").distinct().join(held_out, "user_id", "left_semi"), "evaluated_users")
+    feats = materialize(features.item_features(catalog), "features")
+    profiles = content.user_profiles(train, feats)
+    return evaluation.compare_lists({
+        "popular": evaluation.popular_unrated(train, users, catalog, n),
+        "profile": content.recommend_by_profile(profiles, feats, train, n, users),
+        "collaborative": ranking.collaborative_ranking(train, n, users=users),
+    }, users, held_out)
+
+
 # ---- matrix factorisation ----------------------------------------------------
 
 def matrix_factorization(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

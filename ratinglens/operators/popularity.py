@@ -61,9 +61,29 @@ def popularity_chart(fact: DataFrame, n: int = 10) -> DataFrame:
                       "views", "score")
 
 
-def popularity_ranking(fact: DataFrame, n_max: int = 100) -> DataFrame:
-    """The first ``n_max`` rows of the overall chart, for serving requests."""
-    return popularity_chart(fact, n_max)
+def chart_history(fact: DataFrame, n: int = 10) -> DataFrame:
+    """The chart as published at the end of every month, with each title's rank one month before.
+
+    A title's running totals change only in months in which it was rated, so
+    they are summed per month first and then carried forward to the month of its next rating.
+    """
+    monthly = (fact.groupBy("title", (F.col("rating_year") * 12 + F.col("rating_month") - 1).alias("month"))
+               .agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("views")))
+    last = monthly.agg(F.max("month")).first()[0] or 0
+    by_title = Window.partitionBy("title").orderBy("month")
+    so_far = by_title.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.lead("month").over(by_title) - 1, F.lit(last))
+    standing = (monthly.select("title", "month", until.alias("until"), F.sum("total").over(so_far).alias("total"),
+                               F.sum("views").over(so_far).alias("views"))
+                .select("title", "total", "views", F.explode(F.sequence("month", "until")).alias("month")))
+    most = standing.groupBy("month").agg(F.max("views").alias("most"))
+    place = Window.partitionBy("month").orderBy(F.desc("total"), "title")
+    charts = standing.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= n)
+    before = charts.select("title", (F.col("month") + 1).alias("month"), F.col("rank").alias("previous_rank"))
+    return (charts.join(most, "month").join(before, ["title", "month"], "left")
+            .select(F.floor(F.col("month") / 12).cast("int").alias("chart_year"),
+                    (F.col("month") % 12 + 1).cast("int").alias("chart_month"), "rank", "title", "views",
+                    (F.col("total") / F.col("most")).alias("score"), "previous_rank"))
 
 
 def monthly_charts(fact: DataFrame, n: int = 5) -> DataFrame:
@@ -91,6 +111,18 @@ def best_title_per_year(fact: DataFrame) -> DataFrame:
                        "best.views", "best.score")
 
 
+CHART_HISTORY_SQL = """
+, m AS (SELECT title, rating, rating_year * 12 + rating_month - 1 AS month FROM fact),
+editions AS (SELECT unnest(range(min(month), max(month) + 1)) AS edition FROM m),
+standing AS (SELECT edition, title, count(*) AS views, sum(rating) AS total
+             FROM editions JOIN m ON month <= edition GROUP BY edition, title),
+placed AS (SELECT *, row_number() OVER (PARTITION BY edition ORDER BY total DESC, title) AS rank,
+                  max(views) OVER (PARTITION BY edition) AS most FROM standing)
+SELECT CAST(p.edition // 12 AS INTEGER) AS chart_year, CAST(p.edition % 12 + 1 AS INTEGER) AS chart_month,
+       p.rank, p.title, p.views, p.total / p.most AS score, b.rank AS previous_rank
+FROM placed p LEFT JOIN placed b ON b.title = p.title AND b.edition = p.edition - 1 AND b.rank <= 10
+WHERE p.rank <= 10
+"""
 TITLE_STATS_SQL = """
 SELECT title, avg(rating) AS avg_rating, count(*) AS views FROM fact GROUP BY title
 """

@@ -269,6 +269,11 @@ WHERE movie_id IS NULL OR rating IS NULL OR epoch_s IS NULL
    OR NOT (rating * 2 = floor(rating * 2) AND rating BETWEEN 0.5 AND 5)
    OR NOT (epoch_s >= 0 AND epoch_s < 4102444800)
 """
+STORED_TABLES_SQL = PREPARED_CTES + "".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {source} UNION ALL "
+    for name, source in (("active_users", "active"), ("catalog", "catalog"), ("dated", "dated"),
+                         ("eligible_items", "eligible"), ("fact", "fact"), ("kept", "kept"))
+) + f"SELECT 'rating_rejects', count(*) FROM ({RATING_REJECTS_SQL})"
 VALID_RATINGS_SQL = PREPARED_CTES + "SELECT * FROM valid"
 RATING_DATES_SQL = PREPARED_CTES + "SELECT * FROM dated"
 USER_ACTIVITY_SQL = PREPARED_CTES + "SELECT * FROM user_counts"

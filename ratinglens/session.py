@@ -8,7 +8,6 @@ without configuration; a cluster session must name a shared folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,15 +69,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed by Python."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a parquet table in a fresh folder of the shared root; read it back.
 

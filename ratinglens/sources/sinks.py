@@ -6,13 +6,9 @@ tables and rows instead of appending a second copy.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratinglens.session import local_path
-
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path``, replacing what was there, and read it back."""
@@ -28,17 +24,23 @@ def save_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def load_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def stored_tables(spark: SparkSession, root: str) -> list[str]:
+    """Names of the tables stored directly under ``root``, on any file system Spark can read."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(folder) if fs.exists(folder) else []
+    return sorted(x.getPath().getName() for x in found
+                  if x.isDirectory() and not x.getPath().getName().startswith((".", "_")))
 
 
-def list_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Names of the stored tables (parquet folders) directly under ``root``."""
-    base = local_path(root)
-    names = sorted(
-        n for n in (os.listdir(base) if os.path.isdir(base) else [])
-        if os.path.isdir(os.path.join(base, n)) and not n.startswith((".", "_")))
-    return spark.createDataFrame([(n,) for n in names], "table_name string")
+def list_tables(spark: SparkSession, root: str, names: tuple[str, ...] | None = None) -> DataFrame:
+    """(table_name, n_rows) of the tables under ``root``, or of those among ``names``."""
+    result = spark.createDataFrame([], "table_name string, n_rows bigint")
+    for name in stored_tables(spark, root):
+        if names is None or name in names:
+            rows = spark.read.parquet(f"{root}/{name}")
+            result = result.unionByName(rows.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("table_name", F.lit(name)))
+    return result
 
 
 # Null fields are written as this marker so that an empty text stays empty.
@@ -73,7 +75,3 @@ def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", "false")
             .option("encoding", "UTF-8")
             .csv(path))
-
-
-def row_count(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]

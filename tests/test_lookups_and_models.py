@@ -67,3 +67,22 @@ def test_latent_factors_beat_the_mean_and_skip_rated_movies(spark, kept):
     assert top.join(kept, ["user_id", "movie_id"]).count() == 0
     unrated = 20 - kept.groupBy("user_id").count().where("user_id = 0").first()["count"]
     assert top.where("user_id = 0").count() == min(3, unrated)
+
+
+def test_popular_lists_skip_rated_movies_and_count_hits(spark, kept):
+    train, held_out = kept.where("(user_id + movie_id) % 7 <> 0"), kept.where("(user_id + movie_id) % 7 = 0")
+    users, catalog = train.select("user_id").distinct(), kept.where("movie_id <> 4").select("movie_id").distinct()
+    got = rows(evaluation.popular_unrated(train, users, catalog, 3))
+    rated, totals = {(r[0], r[1]) for r in train.collect()}, {}
+    for r in train.collect():
+        totals[r["movie_id"]] = totals.get(r["movie_id"], 0) + r["rating"]
+    best = sorted((m for m in totals if m != 4), key=lambda m: (-totals[m], m))
+    want = sorted((u, m) for u in range(40) for m in [m for m in best if (u, m) not in rated][:3])
+    assert sorted(got) == want
+    lists = {"popular": evaluation.popular_unrated(train, users, catalog, 3), "none": users.limit(0).withColumn("movie_id", F.lit(1))}
+    scored = {r["recommender"]: r for r in evaluation.compare_lists(lists, users, held_out).collect()}
+    wanted = {(r[0], r[1]) for r in held_out.collect()}
+    hits = len(wanted & set(want))
+    assert (scored["popular"]["hits"], scored["popular"]["n_listed"]) == (hits, len(want))
+    assert scored["popular"]["recall"] == hits / len(wanted)
+    assert scored["none"]["precision"] is None and scored["none"]["recall"] == 0
