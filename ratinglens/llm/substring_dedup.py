@@ -29,14 +29,13 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ratinglens.llm.fm_index import FMIndex
-from ratinglens.llm.text import broadcast_below, let, words
+from ratinglens.llm.text import MAX_BROADCAST_IDS, broadcast_below, let, words
 from ratinglens.session import materialize
 
 WINDOW = 20
 ANCHOR_WORDS = 8
-WORDS_PER_STEP = 1 << 22
+WORDS_PER_STEP = 1 << 20
 SEGMENTS_PER_SHARD = 20_000
-MAX_BROADCAST_DOCS = 100_000
 SEGMENT_SCHEMA = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("doc_id", pa.int64()),
                             ("start", pa.int32()), ("n", pa.int32()), ("copy", pa.bool_())])
 FACTORS = np.random.default_rng(20).integers(1, 1 << 63, ANCHOR_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -162,8 +161,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     shards = -(-mixed.count() // SEGMENTS_PER_SHARD) or 1
     wanted = materialize(mixed.groupBy(F.col("doc_id").alias("wanted_id")).agg(
         F.collect_list(F.struct("anchor", "start", "n")).alias("wanted")), "wanted_segments")
-    joined = docs.select("doc_id", "text").join(
-        broadcast_below(wanted, wanted.count(), MAX_BROADCAST_DOCS), F.col("doc_id") == F.col("wanted_id"))
+    # Only documents with such segments are shuffled, as long as their ids can be broadcast.
+    ids = broadcast_below(wanted.select("wanted_id"), wanted.count(), MAX_BROADCAST_IDS)
+    joined = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("wanted_id"), "left_semi")
+              .join(wanted.hint("merge"), F.col("doc_id") == F.col("wanted_id")))
     sliced = let(word_hashes(F.col("text")), lambda hashes: F.transform("wanted", lambda s: F.struct(
         F.pmod(s["anchor"], F.lit(shards)).alias("shard"), s["start"].alias("start"),
         F.slice(hashes, s["start"] + 1, s["n"]).alias("hashes"))))
@@ -199,5 +200,5 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
     return (docs.select("doc_id", "text")
-            .join(broadcast_below(removed, removed.count(), MAX_BROADCAST_DOCS), F.col("doc_id") == F.col("cut_id"), "left")
+            .join(removed, F.col("doc_id") == F.col("cut_id"), "left")
             .select("doc_id", without("text", "cuts").alias("left")).select("doc_id", "left.*"))
