@@ -12,7 +12,8 @@ anchor form a segment of at most twice the window's words.  Segments meet by anc
 * of equal segments all but the first are repeats as a whole;
 * first segments that differ but share an anchor may overlap in part.  They are dealt
   to shards by anchor, every shard builds an FM-index of its segments, and
-  backward search finds the windows that also occur earlier in the shard.
+  backward search finds the windows that also occur earlier in the shard;
+* an anchor with too many segments for one task has its windows hashed and grouped instead.
 
 Words are compared by 64-bit hash throughout.
 """
@@ -36,6 +37,7 @@ WINDOW = 20
 ANCHOR_WORDS = 8
 WORDS_PER_STEP = 1 << 20
 SEGMENTS_PER_SHARD = 20_000
+MAX_PER_ANCHOR = 50_000
 SEGMENT_SCHEMA = pa.schema([("anchor", pa.int64()), ("content", pa.int64()), ("doc_id", pa.int64()),
                             ("start", pa.int32()), ("n", pa.int32()), ("copy", pa.bool_())])
 FACTORS = np.random.default_rng(20).integers(1, 1 << 63, ANCHOR_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -141,7 +143,18 @@ def _search_shard(window: int):
     return search
 
 
-def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def _repeats_of_crowded(pieces: DataFrame, window: int) -> DataFrame:
+    """The same stretches for anchors with very many segments, by the first place of each window hash."""
+    hashes = F.transform(F.sequence(F.lit(0), F.size("hashes") - window),
+                         lambda k: F.xxhash64(F.slice("hashes", k + 1, window)))
+    windows = materialize(pieces.select("doc_id", "start", F.posexplode(hashes).alias("k", "h"))
+                          .select("h", "doc_id", (F.col("start") + F.col("k")).alias("start")), "crowded_windows")
+    first = windows.groupBy("h").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    return (windows.join(first, "h").where(F.struct("doc_id", "start") > F.col("first"))
+            .select("doc_id", "start", (F.col("start") + window).alias("end")))
+
+
+def repeated_passages(docs: DataFrame, window: int = WINDOW, max_per_anchor: int = MAX_PER_ANCHOR) -> DataFrame:
     """(doc_id, start, end): stretches of words covered by windows that also start earlier; they may overlap.
 
     Documents without a doc_id have no place in the order and are left out.
@@ -153,24 +166,28 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     met = materialize(
         cut.withColumn("nth", F.row_number().over(by_content))
         .withColumn("mixed", F.min("content").over(by_anchor) != F.max("content").over(by_anchor))
+        .withColumn("crowded", F.count(F.lit(1)).over(by_anchor) > max_per_anchor)
         .withColumn("copy", F.col("copy") | (F.col("nth") > 1))
-        .where("copy OR mixed").select("anchor", "doc_id", "start", "n", "copy"), "segments")
+        .where("copy OR mixed").select("anchor", "doc_id", "start", "n", "copy", "crowded"), "segments")
     copies = met.where("copy").select("doc_id", "start", (F.col("start") + F.col("n")).alias("end"))
 
     mixed = met.where("NOT copy")
     shards = -(-mixed.count() // SEGMENTS_PER_SHARD) or 1
     wanted = materialize(mixed.groupBy(F.col("doc_id").alias("wanted_id")).agg(
-        F.collect_list(F.struct("anchor", "start", "n")).alias("wanted")), "wanted_segments")
+        F.collect_list(F.struct("anchor", "start", "n", "crowded")).alias("wanted")), "wanted_segments")
     # Only documents with such segments are shuffled, as long as their ids can be broadcast.
     ids = broadcast_below(wanted.select("wanted_id"), wanted.count(), MAX_BROADCAST_IDS)
     joined = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("wanted_id"), "left_semi")
               .join(wanted.hint("merge"), F.col("doc_id") == F.col("wanted_id")))
     sliced = let(word_hashes(F.col("text")), lambda hashes: F.transform("wanted", lambda s: F.struct(
-        F.pmod(s["anchor"], F.lit(shards)).alias("shard"), s["start"].alias("start"),
+        F.pmod(s["anchor"], F.lit(shards)).alias("shard"), s["start"].alias("start"), s["crowded"].alias("crowded"),
         F.slice(hashes, s["start"] + 1, s["n"]).alias("hashes"))))
-    overlaps = (joined.select("doc_id", F.explode(sliced).alias("segment")).select("doc_id", "segment.*")
-                .groupBy("shard").applyInPandas(_search_shard(window), "doc_id bigint, start int, end int"))
-    return copies.unionByName(overlaps)
+    pieces = joined.select("doc_id", F.explode(sliced).alias("segment")).select("doc_id", "segment.*")
+    found = copies.unionByName(pieces.where("NOT crowded").groupBy("shard").applyInPandas(
+        _search_shard(window), "doc_id bigint, start int, end int"))
+    if mixed.where("crowded").isEmpty():
+        return found
+    return found.unionByName(_repeats_of_crowded(pieces.where("crowded"), window))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:

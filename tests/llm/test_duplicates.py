@@ -11,7 +11,7 @@ from ratinglens.llm.decontamination import contained_items, drop_contaminated
 from ratinglens.llm.fm_index import FMIndex
 from ratinglens.llm.simhash import build_tree, keep_one_per_group, linked_codes, simhash_groups
 from ratinglens.llm.simhash import _route as route
-from ratinglens.llm.substring_dedup import drop_repeated_passages
+from ratinglens.llm.substring_dedup import drop_repeated_passages, repeated_passages
 
 
 def roots(nodes, links):
@@ -110,6 +110,13 @@ def test_repeated_passages_match_brute_force(spark, docs, texts):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_crowded_anchors_give_the_same_passages(docs):
+    def covered(found):
+        return {(r["doc_id"], i) for r in found.collect() for i in range(r["start"], r["end"])}
+
+    assert covered(repeated_passages(docs)) == covered(repeated_passages(docs, max_per_anchor=1))
+
+
 def test_fm_index_finds_earlier_windows():
     rng = np.random.default_rng(0)
     for size, symbols, length in ((3000, 3, 6), (3000, 40, 2), (5, 2, 3)):
