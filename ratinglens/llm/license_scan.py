@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ratinglens.llm.text import words
+from ratinglens.llm.text import let, words
 from ratinglens.session import materialize
 
 # Usual one-line notices by SPDX identifier.
@@ -60,28 +60,36 @@ def template_vectors(df: DataFrame, templates: Mapping[str, list[str]]) -> DataF
         F.collect_list(F.struct("license", "line", "w")).alias("postings"))
 
 
-def rare_terms(vectors: DataFrame, min_cosine: float) -> list[str]:
-    """Terms of which a line must hold one to reach ``min_cosine`` with any template.
+def may_match(terms: Column, vectors: DataFrame, min_cosine: float) -> Column:
+    """Whether a line shares enough terms with some template to reach ``min_cosine``.
 
-    Without its heaviest terms a template's weight falls below the cosine, so
-    nothing that lacks them all can match it.
+    The cosine is at most the length of the template's part that the line
+    shares, so a line needs as many of its terms as the heaviest ones take to get there.
     """
-    weights = vectors.select("term", F.explode("postings").alias("p")).select("term", "p.*")
-    order = W.partitionBy("license", "line").orderBy("w", F.desc("term"))
-    lighter = F.sum(F.col("w") * F.col("w")).over(order.rowsBetween(W.unboundedPreceding, 0))
-    kept = weights.withColumn("lighter", lighter).where(F.col("lighter") >= min_cosine ** 2 - 1e-9)
-    return sorted(row[0] for row in kept.select("term").distinct().collect())
+    templates: dict[tuple, dict[str, float]] = {}
+    for row in vectors.collect():  # as many rows as the templates have terms
+        for p in row["postings"]:
+            templates.setdefault((p["license"], p["line"]), {})[row["term"]] = p["w"] ** 2
+    needs = []
+    for weights in templates.values():
+        least, reached = 0, 0.0
+        for weight in sorted(weights.values(), reverse=True):
+            if reached >= min_cosine ** 2 - 1e-9:
+                break
+            least, reached = least + 1, reached + weight
+        needs.append(F.struct(F.array(*map(F.lit, sorted(weights))).alias("terms"), F.lit(max(2, least)).alias("least")))
+    return let(terms, lambda own: F.exists(
+        F.array(*needs), lambda t: F.size(F.array_intersect(t["terms"], own)) >= t["least"]))
 
 
 def license_lines(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES,
                   min_cosine: float = MIN_COSINE) -> DataFrame:
     """(path, license, cosine): the best matching line of each file that has one above ``min_cosine``."""
     vectors = materialize(template_vectors(files, templates), "license_terms")
-    needed = F.array(*map(F.lit, rare_terms(vectors, min_cosine)))
     unseen = float(vectors.agg(F.max("idf")).first()[0])
     lines = (files.where("path IS NOT NULL").select("path", F.explode_outer(F.split("text", "\n")).alias("text"))
              .select("path", F.xxhash64("text").alias("line_"), _terms(F.col("text")).alias("terms"))
-             .withColumn("candidate", F.arrays_overlap("terms", needed)).where("candidate"))
+             .where(may_match(F.col("terms"), vectors, min_cosine)))
     counts = (lines.select("path", "line_", F.explode("terms").alias("term"))
               .groupBy("path", "line_", "term").agg(F.count(F.lit(1)).alias("tf")))
     # The template table is as large as the templates, whatever the corpus.

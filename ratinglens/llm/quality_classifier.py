@@ -21,7 +21,7 @@ from ratinglens.llm.text import GAP, bounded_sample
 from ratinglens.session import materialize
 
 MAX_LABELLED = 20_000
-N_FEATURES = 1 << 18
+N_FEATURES = 1 << 16
 THRESHOLD = 0.5
 STRENGTHS = (1.0, 1e4)
 
@@ -39,7 +39,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
         RegexTokenizer(inputCol="text", outputCol="ws", pattern=GAP, minTokenLength=1),
         HashingTF(inputCol="ws", outputCol="features", numFeatures=N_FEATURES, binary=True),
         LogisticRegression(featuresCol="features", labelCol="good", regParam=0.001, elasticNetParam=1.0,
-                           maxIter=60, standardization=False, probabilityCol="p"),
+                           maxIter=30, standardization=False, probabilityCol="p"),
     ]).fit(rows)
 
 
