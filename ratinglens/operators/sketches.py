@@ -1,7 +1,7 @@
 """Approximate per-movie statistics with bounded error.
 
-Both are ordinary Spark aggregates with map-side combining: HyperLogLog++
-for distinct counts and the Greenwald-Khanna summary behind
+Both are ordinary Spark aggregates with map-side combining: HyperLogLog
+sketches, which stay small for movies with few raters, for distinct counts and the Greenwald-Khanna summary behind
 ``percentile_approx`` for quantiles, so a hot movie holding a large share
 of the log is summarised partially in every task, never gathered whole.
 """
@@ -11,17 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketch.
-DISTINCT_RSD = 0.01
+# The sketch keeps 2^12 registers: a relative standard deviation of about 1.6%.
+DISTINCT_LG_REGISTERS = 12
 # percentile_approx accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
     """Approximate distinct users per movie over every raw row with a movie id."""
     return (ratings.where(F.col("movie_id").isNotNull())
             .groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("long").alias("est_raters")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_registers))).alias("est_raters")))
 
 
 def approx_rating_quantiles(current: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
