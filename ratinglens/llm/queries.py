@@ -95,5 +95,5 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that every document is good and not toxic, from its text and the record of its source."""
     labels = read(spark, data_dir, "labels").select(
-        "doc_id", F.when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).otherwise(0).alias("good"))
+        "doc_id", "toxic", F.when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).otherwise(0).alias("good"))
     return classify_quality(read(spark, data_dir, "documents"), labels)
