@@ -33,18 +33,18 @@ def text_shingles(text: Column, size: int) -> Column:
 def item_signatures(items: DataFrame, min_containment: float) -> DataFrame:
     """(signed_item, h): hashes of each item's signature shingles.
 
-    ``items`` has item_id and its distinct ``shingles``.  Within an item, shingles
+    ``items`` has item_key, one for each text, and its distinct ``shingles``.  Within an item, shingles
     that few other items share come first and the smallest hash breaks ties, so a
     phrase common to many items rarely signs any.
     """
-    hashed = items.select("item_id", F.size("shingles").alias("n"), F.explode("shingles").alias("s")).select(
-        "item_id", "n", F.xxhash64("s").alias("h"))
+    hashed = items.select("item_key", F.size("shingles").alias("n"), F.explode("shingles").alias("s")).select(
+        "item_key", "n", F.xxhash64("s").alias("h"))
     shared = hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n_items"))
     largest = F.pow(F.lit(2.0), F.floor(F.log2("n")) + 1) - 1
-    order = W.partitionBy("item_id").orderBy("n_items", "h")
+    order = W.partitionBy("item_key").orderBy("n_items", "h")
     return (hashed.join(shared, "h").withColumn("k", F.row_number().over(order))
             .where(F.col("k") <= F.floor(largest * F.lit(1 - min_containment) + 1e-9) + 1)
-            .select(F.col("item_id").alias("signed_item"), "h").distinct())
+            .select(F.col("item_key").alias("signed_item"), "h").distinct())
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -59,7 +59,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     """
     items = materialize(
         benchmark.where("item_id IS NOT NULL").select("item_id", text_shingles(F.col("text"), shingle_words).alias("shingles"))
-        .where(F.size("shingles") > 0).distinct(), "benchmark_items")
+        .where(F.size("shingles") > 0).distinct().withColumn("item_key", F.monotonically_increasing_id()), "benchmark_items")
     signatures = materialize(item_signatures(items, min_containment), "item_signatures")
     windows = (
         docs.select("doc_id", words(F.lower("text")).alias("ws"))
@@ -68,8 +68,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
         .select("doc_id", F.xxhash64(shingle(F.col("ws"), F.col("w"), F.col("i"), shingle_words)).alias("h")))
     candidates = materialize(
         windows.join(broadcast_below(signatures, signatures.count(), BROADCAST_ROWS), "h")
-        .select(F.col("doc_id").alias("found_doc"), F.col("signed_item").alias("item_id")).distinct(), "candidates")
-    pairs = candidates.join(items, "item_id")
+        .select(F.col("doc_id").alias("found_doc"), F.col("signed_item").alias("item_key")).distinct(), "candidates")
+    pairs = candidates.join(items, "item_key")
     shared = F.array_intersect("shingles", text_shingles(F.col("text"), shingle_words))
     return (
         docs.select("doc_id", "text")

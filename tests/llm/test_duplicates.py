@@ -144,3 +144,11 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     left = drop_contaminated(docs, benchmark)
     assert {r["doc_id"] for r in left.collect()} == {3, 4, 5, 6, 7} and left.columns == docs.columns
     assert contained_items(docs, benchmark.limit(0)).count() == 0 == contained_items(docs.limit(0), benchmark).count()
+
+
+def test_texts_that_share_an_item_id_are_each_found(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(30)]
+    benchmark = spark.createDataFrame([(i % 2, text) for i, text in enumerate(texts)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in enumerate(texts)], "doc_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): r["containment"] for r in contained_items(docs, benchmark).collect()}
+    assert found == {(i, i % 2): 1.0 for i in range(30)}
