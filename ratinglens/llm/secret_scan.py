@@ -51,6 +51,14 @@ def _overlaps(start: int, end: int, spans: list[Span]) -> bool:
     return any(start < e and s < end for _, s, e in spans)
 
 
+def _covered(start: int, end: int, spans: list[Span]) -> bool:
+    """Whether ``spans``, ordered by start, together cover the whole stretch."""
+    for _, s, e in spans:
+        if s <= start < e:
+            start = e
+    return start >= end
+
+
 def label_findings(docs: DataFrame) -> DataFrame:
     """(before, secret, after, label) for the candidates of ``docs``; label 1 where a pattern matches too."""
     @F.pandas_udf(FINDING_TYPE)
@@ -94,7 +102,7 @@ def train_net(findings: DataFrame, max_findings: int = MAX_FINDINGS, min_recall:
 
 
 def find_secrets(texts: list[str], net: CharNet | None) -> list[list[Span]]:
-    """All spans of each text: pattern matches, and candidates beside them that the network accepts."""
+    """All spans of each text: pattern matches, and accepted candidates that these do not cover wholly."""
     found = [base_spans(text) for text in texts]
     if net is None:
         return found
@@ -105,9 +113,9 @@ def find_secrets(texts: list[str], net: CharNet | None) -> list[list[Span]]:
             places += [(row, start, end)] * len(own)
             windows += own
     accepted = {place for place, p in zip(places, net.probabilities(windows), strict=True) if p >= net.threshold}
-    for row, start, end in sorted(accepted):
-        if not _overlaps(start, end, found[row]):
-            found[row].append(("learned", start, end))
+    learned = [(row, start, end) for row, start, end in accepted if not _covered(start, end, found[row])]
+    for row, start, end in learned:
+        found[row].append(("learned", start, end))
     return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
 
