@@ -4,12 +4,13 @@ Three patterns find assigned passwords and keys, access key ids and long
 hexadecimal strings.  A character network then rates every other long token
 together with its surroundings and adds those it takes for secrets.  It is
 trained on labelled findings; where none are supplied, the patterns label
-a bounded sample of documents.
+the candidates of all documents.
 """
 
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ratinglens.llm.char_net import BEFORE, CharNet, calibrate, fit, windows_of
 from ratinglens.llm.text import bounded_sample
+from ratinglens.session import materialize
 
 ASSIGN = re.compile(
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -26,7 +28,6 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 KINDS = ("assign", "access", "hex", "learned")
-MAX_SAMPLED_DOCS = 20_000
 MAX_FINDINGS = 10_000
 MIN_RECALL = 0.95
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
@@ -73,14 +74,18 @@ def label_findings(docs: DataFrame) -> DataFrame:
 
 def train_net(findings: DataFrame, max_findings: int = MAX_FINDINGS, min_recall: float = MIN_RECALL,
               seed: int = 7) -> CharNet | None:
-    """A calibrated network from about ``max_findings`` labelled findings; None without both kinds of label.
+    """A calibrated network from about ``max_findings`` findings of each label.
 
+    None, with a warning, if a label has fewer than four.  The labels are sampled
+    apart, so secrets that are rare in a large corpus still train the network.
     Every secret is also shown without its surroundings, so that the network
     learns its shape and not only the word before it.  One finding in four is
     kept for calibration.
     """
     findings = findings.select("before", "secret", "after", "label").where("label IS NOT NULL AND length(secret) > 0")
-    sample = bounded_sample(findings.distinct(), "secret", max_findings).toPandas().fillna("")
+    findings = materialize(findings.distinct(), "findings")
+    sample = pd.concat([bounded_sample(findings.where(F.col("label") == label), "secret", max_findings).toPandas()
+                        for label in (0, 1)]).fillna("")
     sample = sample.sort_values(["secret", "before", "after"], ignore_index=True)
     rng = np.random.default_rng(seed)
     windows, labels, held = [], [], []
@@ -94,6 +99,8 @@ def train_net(findings: DataFrame, max_findings: int = MAX_FINDINGS, min_recall:
             held += [nth[row.label] % 4 == 0] * len(own)
     labels, held = np.array(labels), np.array(held, bool)
     if min(nth.values()) < 4:
+        warnings.warn(f"secrets are found by patterns alone: {nth[1]} secrets and {nth[0]} other findings "
+                      "are too few to train the network", stacklevel=2)
         return None
     net = CharNet.new(rng)
     fit(net, [w for w, h in zip(windows, held, strict=True) if not h], labels[~held], rng)
@@ -130,8 +137,8 @@ def redact(text: str, spans: list[Span], mark: str = "<SECRET>") -> str:
 
 
 def default_net(docs: DataFrame) -> CharNet | None:
-    """A network trained on the pattern-labelled candidates of about MAX_SAMPLED_DOCS documents."""
-    return train_net(label_findings(bounded_sample(docs.select("doc_id", "text"), "doc_id", MAX_SAMPLED_DOCS)))
+    """A network trained on the pattern-labelled candidates of all documents."""
+    return train_net(label_findings(docs))
 
 
 def secret_spans(text: Column, net: CharNet | None) -> Column:
