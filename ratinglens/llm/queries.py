@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratinglens.llm.decontamination import contained_items
+from ratinglens.llm.fill_in_middle import fill_in_middle, restore_text
 from ratinglens.llm.packing import pack_pieces, read_tokenizer, token_pieces
 from ratinglens.llm.quality_classifier import classify_quality
 from ratinglens.llm.quality_rules import quality_rules
@@ -97,3 +98,10 @@ def document_quality_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").select(
         "doc_id", "toxic", F.when((F.col("quality") == 1) & (F.col("toxic") == 0), 1).otherwise(0).alias("good"))
     return classify_quality(read(spark, data_dir, "documents"), labels)
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of all documents rearranged for gap filling, with checksums of the new text and of the text rebuilt from it."""
+    return fill_in_middle(read(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
