@@ -15,6 +15,7 @@ from ratinglens.llm.sharding import place_on_shards
 from ratinglens.llm.simhash import simhash_groups
 from ratinglens.llm.substring_dedup import drop_repeated_passages
 from ratinglens.llm.url_filter import filter_urls
+from ratinglens.llm.vector_codes import codebooks_digest, compress_vectors, with_label_errors
 from ratinglens.sources.tables import table_path
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -105,3 +106,11 @@ def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_in_middle(read(spark, data_dir, "documents")).select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
         F.sha2(restore_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for every usable embedding, with its error and its label's, and a checksum of the codebooks."""
+    codes, codebooks = compress_vectors(read(spark, data_dir, "embeddings"))
+    return with_label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
