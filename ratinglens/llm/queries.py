@@ -14,6 +14,7 @@ from ratinglens.llm.secret_scan import scan_secrets
 from ratinglens.llm.sharding import place_on_shards
 from ratinglens.llm.simhash import simhash_groups
 from ratinglens.llm.substring_dedup import drop_repeated_passages
+from ratinglens.llm.suffix_dedup import drop_repeated_bytes
 from ratinglens.llm.url_filter import filter_urls
 from ratinglens.llm.vector_codes import codebooks_digest, compress_vectors, with_label_errors
 from ratinglens.sources.tables import table_path
@@ -114,3 +115,9 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label_errors(codes).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat 50 bytes of an earlier document, and a checksum of the rest."""
+    return drop_repeated_bytes(read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
