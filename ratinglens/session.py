@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app: str = "ratinglens",
                   shuffle_partitions: int = 8, driver_memory: str = "16g") -> SparkSession:
@@ -74,8 +76,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     Used where one large intermediate result feeds several branches of a
     plan: it is computed once, its lineage is cut, and readers get column
-    pruning and statistics from the parquet files.
+    pruning and statistics from the parquet files.  Shuffle files are deleted
+    as soon as the table is written, since nothing reads them again.
     """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(path)
