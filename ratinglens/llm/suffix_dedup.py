@@ -8,9 +8,11 @@ anchored at the smallest hash among its short byte groups, so equal windows have
 equal anchors wherever they are.  Neighbouring windows with one anchor form a piece.
 
 * Anchors of a single document hold no repeats, which settles most of a corpus.
-* Equal pieces of the other anchors are combined, so copies of a text cost one piece.
-* The pieces are dealt to shards by anchor.  Every shard sorts the suffixes of its pieces;
-  equal windows are then neighbours, and the smallest doc_id among them is known.
+* Pieces with equal polynomial hashes are combined, so copies of a text cost one piece.  An anchor
+  left with one piece repeats as a whole.
+* Pieces that differ may share some of their windows.  They are dealt to shards by anchor, and every
+  shard sorts the suffixes of its pieces; equal windows are then neighbours, and the smallest
+  doc_id among them is known.
 * An anchor with very many different pieces, such as those at the edges of a common banner, would
   fill a shard by itself.  Its windows are grouped by their bytes across the cluster instead.
 """
@@ -40,6 +42,7 @@ PIECES_PER_SHARD = 30_000
 MAX_PER_ANCHOR = 30_000
 FACTORS = BASES[:3]
 PIECE_KEY = ["anchor", "content", "n"]
+RUN_SCHEMA = "anchor bigint, content bigint, n int, high bigint, begin bigint, end bigint, holder bigint"
 
 
 class PieceCutter:
@@ -148,8 +151,8 @@ def _search_crowded(pieces: DataFrame, window: int) -> DataFrame:
     """The same runs, one window each, for anchors with very many pieces."""
     each = F.transform(F.sequence(F.lit(0), F.col("n") - window), lambda k: F.struct(
         k.cast("bigint").alias("begin"), F.substring("bytes", k + 1, F.lit(window)).alias("bytes")))
-    windows = materialize(pieces.select(*PIECE_KEY, "low", "high", F.explode(each).alias("window"))
-                          .select(*PIECE_KEY, "low", "high", "window.*"), "crowded_windows")
+    windows = pieces.select(*PIECE_KEY, "low", "high", F.explode(each).alias("window")).select(
+        *PIECE_KEY, "low", "high", "window.*")
     holders = windows.groupBy("bytes").agg(F.min("low").alias("holder"))
     return windows.join(holders, "bytes").select(
         *PIECE_KEY, "high", "begin", (F.col("begin") + window).alias("end"), "holder")
@@ -169,29 +172,30 @@ def repeated_bytes(docs: DataFrame, window: int = WINDOW, max_per_anchor: int =
 
     pieces = materialize(met.groupBy(*PIECE_KEY).agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("high")), "distinct_pieces")
-    wanted = materialize(pieces.groupBy(F.col("first.doc_id").alias("low")).agg(
-        F.collect_list(F.struct(*PIECE_KEY, "high", "first.start")).alias("wanted")), "wanted_pieces")
-    ids = broadcast_below(wanted.select("low"), wanted.count(), MAX_BROADCAST_IDS)
+    rivals = materialize(pieces.groupBy("anchor").count().where("count > 1")
+                         .select("anchor", (F.col("count") > max_per_anchor).alias("crowded")), "differing_anchors")
+    some_crowded = not rivals.where("crowded").isEmpty()
+    rivals = broadcast_below(rivals, rivals.count(), MAX_BROADCAST_IDS)
+    alone = pieces.join(rivals, "anchor", "left_anti").select(
+        *PIECE_KEY, "high", F.lit(0).cast("bigint").alias("begin"), F.col("n").cast("bigint").alias("end"),
+        F.col("first.doc_id").alias("holder"))
+
+    differing = materialize(pieces.join(rivals, "anchor").groupBy(F.col("first.doc_id").alias("low")).agg(
+        F.collect_list(F.struct(*PIECE_KEY, "high", "first.start", "crowded")).alias("wanted")), "differing_pieces")
+    n_pieces = differing.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    ids = broadcast_below(differing.select("low"), differing.count(), MAX_BROADCAST_IDS)
     found = (texts.join(ids, F.col("doc_id") == F.col("low"), "left_semi")
-             .join(wanted.hint("merge"), F.col("doc_id") == F.col("low"))
+             .join(differing.hint("merge"), F.col("doc_id") == F.col("low"))
              .select("low", F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("p"))
-             .select(*(f"p.{c}" for c in PIECE_KEY), "low", "p.high",
+             .select(*(f"p.{c}" for c in PIECE_KEY), "low", "p.high", "p.crowded",
                      F.substring("text", F.col("p.start").cast("int") + 1, F.col("p.n")).alias("bytes"))
              .where(F.octet_length("bytes") == F.col("n")))
-
-    crowded = materialize(pieces.groupBy("anchor").count().where(F.col("count") > max_per_anchor)
-                          .select("anchor"), "crowded_anchors")
-    n_crowded = crowded.count()
-    shards = -(-pieces.count() // PIECES_PER_SHARD) or 1
-    dealt = found
-    if n_crowded:
-        dealt = found.join(broadcast_below(crowded, n_crowded, MAX_BROADCAST_IDS), "anchor", "left_anti")
-    runs = dealt.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).groupBy("shard").applyInArrow(
-        _search_shard(window), "anchor bigint, content bigint, n int, high bigint, begin bigint, end bigint, holder bigint")
-    if n_crowded:
-        rest = found.join(broadcast_below(crowded, n_crowded, MAX_BROADCAST_IDS), "anchor", "left_semi")
-        runs = runs.unionByName(_search_crowded(rest, window))
-    repeated = runs.where("holder < high").drop("high")
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-n_pieces // PIECES_PER_SHARD) or 1))
+    runs = alone.unionByName(found.where("NOT crowded").drop("crowded").withColumn("shard", shard)
+                             .groupBy("shard").applyInArrow(_search_shard(window), RUN_SCHEMA))
+    if some_crowded:
+        runs = runs.unionByName(_search_crowded(found.where("crowded"), window))
+    repeated = materialize(runs.where("holder < high").drop("high"), "repeated_runs")
     return (met.join(repeated, PIECE_KEY).where("holder < doc_id")
             .select("doc_id", (F.col("start") + F.col("begin")).alias("start"), (F.col("start") + F.col("end")).alias("end")))
 
