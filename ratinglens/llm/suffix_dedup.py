@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.llm.substring_dedup import _least_of_next as least_of_next
@@ -41,8 +41,8 @@ LONGEST_RUN = 64
 PIECES_PER_SHARD = 30_000
 MAX_PER_ANCHOR = 30_000
 FACTORS = BASES[:3]
-PIECE_KEY = ["anchor", "content", "n"]
-RUN_SCHEMA = "anchor bigint, content bigint, n int, high bigint, begin bigint, end bigint, holder bigint"
+PIECE_KEY = ["anchor", "content"]
+RUN_SCHEMA = "anchor bigint, content bigint, high bigint, begin bigint, end bigint, holder bigint"
 
 
 class PieceCutter:
@@ -54,9 +54,10 @@ class PieceCutter:
         self.inverse = powers(np.uint64(pow(int(BASES[0]), -1, 1 << 64)), longest)
 
     def pieces(self, data: np.ndarray, places: np.ndarray, at: int) -> tuple[np.ndarray, ...]:
-        """(row, start, n, anchor, content) of the windows that start in one step from byte ``at``.
+        """(row, start, anchor, content) of the windows that start in one step from byte ``at``.
 
-        Text i is data[places[i]:places[i + 1]]; ``start`` counts from there and ``n`` is the piece's length.
+        Text i is data[places[i]:places[i + 1]]; ``start`` counts from there.  The lowest bits of
+        ``content``, a hash of the piece, are its number of windows less one.
         """
         part = data[at:at + BYTES_PER_STEP + self.window - 1]
         n_windows = len(part) - self.window + 1
@@ -88,8 +89,9 @@ class PieceCutter:
         n = runs + self.window - 1
         total = np.append(np.uint64(0), np.add.accumulate(part * self.powers[:len(part)]))
         content = mix((total[first + n] - total[first]) * self.inverse[first])
+        content = content - content % np.uint64(LONGEST_RUN) + (runs - 1).astype(np.uint64)
         row = np.searchsorted(places, at + first, "right") - 1
-        return row, at + first - places[row], n, anchors[first].view(np.int64), content.view(np.int64)
+        return row, at + first - places[row], anchors[first].view(np.int64), content.view(np.int64)
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +110,7 @@ def _cut_batches(window: int, anchors_only: bool):
                 continue
             ids, (data, places) = batch["doc_id"].to_numpy(), _bytes_of(pc.fill_null(batch["text"], ""))
             for at in range(0, len(data) - window + 1, BYTES_PER_STEP):
-                row, start, n, anchor, content = cutter.pieces(data, places, at)
+                row, start, anchor, content = cutter.pieces(data, places, at)
                 if not len(row):
                     continue
                 if anchors_only:
@@ -118,13 +120,18 @@ def _cut_batches(window: int, anchors_only: bool):
                     columns = {"anchor": anchor[first], "low": np.minimum.reduceat(doc_id, first),
                                "high": np.maximum.reduceat(doc_id, first)}
                 else:
-                    columns = {"anchor": anchor, "content": content, "n": n.astype(np.int32), "doc_id": ids[row],
+                    columns = {"anchor": anchor, "content": content, "doc_id": ids[row],
                                "start": start}
                 yield pa.record_batch([pa.array(c) for c in columns.values()], names=list(columns))
 
     return cut
 
 
+def _piece_bytes(content: Column, window: int) -> Column:
+    """The length of a piece."""
+    return (F.pmod(content, F.lit(LONGEST_RUN)) + window).cast("int")
+
+
 def _search_shard(window: int):
     """Arrow function from one shard's pieces to runs of windows with the smallest doc_id that holds them."""
     def search(shard: pa.Table) -> pa.Table:
@@ -149,7 +156,7 @@ def _search_shard(window: int):
 
 def _search_crowded(pieces: DataFrame, window: int) -> DataFrame:
     """The same runs, one window each, for anchors with very many pieces."""
-    each = F.transform(F.sequence(F.lit(0), F.col("n") - window), lambda k: F.struct(
+    each = F.transform(F.sequence(F.lit(0), F.octet_length("bytes") - window), lambda k: F.struct(
         k.cast("bigint").alias("begin"), F.substring("bytes", k + 1, F.lit(window)).alias("bytes")))
     windows = pieces.select(*PIECE_KEY, "low", "high", F.explode(each).alias("window")).select(
         *PIECE_KEY, "low", "high", "window.*")
@@ -167,7 +174,7 @@ def repeated_bytes(docs: DataFrame, window: int = WINDOW, max_per_anchor: int =
         .where("low < high").select("anchor"), "shared_anchors")
     # Anchors are distinct, so the hash tables are small however often one occurs.
     met = materialize(
-        texts.mapInArrow(_cut_batches(window, False), "anchor bigint, content bigint, n int, doc_id bigint, start bigint")
+        texts.mapInArrow(_cut_batches(window, False), "anchor bigint, content bigint, doc_id bigint, start bigint")
         .join(shared.hint("shuffle_hash"), "anchor", "left_semi"), "shared_pieces")
 
     pieces = materialize(met.groupBy(*PIECE_KEY).agg(
@@ -177,19 +184,20 @@ def repeated_bytes(docs: DataFrame, window: int = WINDOW, max_per_anchor: int =
     some_crowded = not rivals.where("crowded").isEmpty()
     rivals = broadcast_below(rivals, rivals.count(), MAX_BROADCAST_IDS)
     alone = pieces.join(rivals, "anchor", "left_anti").select(
-        *PIECE_KEY, "high", F.lit(0).cast("bigint").alias("begin"), F.col("n").cast("bigint").alias("end"),
+        *PIECE_KEY, "high", F.lit(0).cast("bigint").alias("begin"), _piece_bytes(F.col("content"), window).cast("bigint").alias("end"),
         F.col("first.doc_id").alias("holder"))
 
     differing = materialize(pieces.join(rivals, "anchor").groupBy(F.col("first.doc_id").alias("low")).agg(
         F.collect_list(F.struct(*PIECE_KEY, "high", "first.start", "crowded")).alias("wanted")), "differing_pieces")
     n_pieces = differing.agg(F.sum(F.size("wanted"))).first()[0] or 0
     ids = broadcast_below(differing.select("low"), differing.count(), MAX_BROADCAST_IDS)
+    length = _piece_bytes(F.col("p.content"), window)
     found = (texts.join(ids, F.col("doc_id") == F.col("low"), "left_semi")
              .join(differing.hint("merge"), F.col("doc_id") == F.col("low"))
              .select("low", F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("p"))
              .select(*(f"p.{c}" for c in PIECE_KEY), "low", "p.high", "p.crowded",
-                     F.substring("text", F.col("p.start").cast("int") + 1, F.col("p.n")).alias("bytes"))
-             .where(F.octet_length("bytes") == F.col("n")))
+                     F.substring("text", F.col("p.start").cast("int") + 1, length).alias("bytes"))
+             .where(F.octet_length("bytes") == _piece_bytes(F.col("content"), window)))
     shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-n_pieces // PIECES_PER_SHARD) or 1))
     runs = alone.unionByName(found.where("NOT crowded").drop("crowded").withColumn("shard", shard)
                              .groupBy("shard").applyInArrow(_search_shard(window), RUN_SCHEMA))

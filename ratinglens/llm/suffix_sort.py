@@ -14,6 +14,7 @@ from collections.abc import Iterable
 import numpy as np
 
 BASES = tuple(np.random.default_rng(11).integers(1, 1 << 63, 8, np.uint64) * np.uint64(2) + np.uint64(1))
+KNOWN = 16  # bytes that are sorted as plain numbers first
 
 
 def powers(base: np.uint64, n: int) -> np.ndarray:
@@ -34,9 +35,10 @@ class PrefixHashes:
     def common(self, a: np.ndarray, b: np.ndarray, depth: int, known: int) -> np.ndarray:
         """How many of the first ``depth`` bytes from places a and b agree; the first ``known`` do."""
         low, high = np.full(len(a), known), np.full(len(a), depth)
+        before_a, before_b, from_a, from_b = self.total[a], self.total[b], self.inverse[a], self.inverse[b]
         for _ in range((depth - known).bit_length()):
             middle = low + high + 1 >> 1
-            same = self.of(a, middle) == self.of(b, middle)
+            same = (self.total[a + middle] - before_a) * from_a == (self.total[b + middle] - before_b) * from_b
             low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
         return low
 
@@ -74,12 +76,18 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int,
     if not len(starts):
         return np.empty(0, np.int64), np.empty(0, bool)
     heads = np.ndarray(len(data) - 7, ">u8", np.ascontiguousarray(data), strides=(1,))
-    head = heads[starts].astype(np.uint64)
-    place = head.argsort(kind="stable")
-    new = np.append(True, head[place[1:]] != head[place[:-1]])
-    edges, bucket = np.append(np.flatnonzero(new), len(place)), new.cumsum() - 1
+    known = min(KNOWN, depth // 8 * 8)
+    words = [heads[starts + offset].astype(np.uint64) for offset in range(0, known, 8)]
+    place = np.lexsort(words[::-1])
+    new = np.append(True, np.logical_or.reduce([word[place[1:]] != word[place[:-1]] for word in words]))
+    first, bucket = np.flatnonzero(new), new.cumsum() - 1
+    end = np.append(first[1:], len(place))
     for base in bases:
-        ordered = _merge_sort(data, starts[place], edges[bucket], edges[bucket + 1], PrefixHashes(data, base), depth, 8)
+        hashes = PrefixHashes(data, base)
+        whole = hashes.of(starts[place], depth)
+        # A bucket of equal suffixes is in order already.
+        mixed = np.maximum.reduceat(whole, first) != np.minimum.reduceat(whole, first)
+        ordered = _merge_sort(data, starts[place], first[bucket], np.where(mixed, end, first)[bucket], hashes, depth, known)
         same, sorted_ = _compare_neighbours(heads, ordered, depth)
         if sorted_:
             return ordered, same

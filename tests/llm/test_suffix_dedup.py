@@ -70,8 +70,8 @@ def test_long_texts_are_cut_at_every_window_once(monkeypatch):
     places = np.array([0, 0, 30, 2000, 2049, 2099, 5000])
     cutter, covered = PieceCutter(50), []
     for at in range(0, len(data) - 49, 256):
-        for row, start, n, *_ in zip(*cutter.pieces(data, places, at)):
-            covered += range(places[row] + start, places[row] + start + n - 49)
+        for row, start, _, content in zip(*cutter.pieces(data, places, at)):
+            covered += range(places[row] + start, places[row] + start + content % 64 + 1)
     assert covered == [i for i in range(4951) if not ((places > i) & (places < i + 50)).any()]
 
 
