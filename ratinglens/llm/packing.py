@@ -10,8 +10,13 @@ then numbers the pieces of each length and looks up each number's place.
 
 from __future__ import annotations
 
+import functools
+import json
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +30,16 @@ from ratinglens.session import materialize
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 750_000
 WORDS_PER_CALL = 256
 DOCS_PER_STEP = 500
 ROWS_PER_GROUP = 20_000
+# How the tokenizer splits words into parts; the same split for plain words is RUNS, on lower-case words with spaces between.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTERS = "a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+RUNS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9 ]+| ")
+PLAIN_WORD = re.compile("(?!.*<\\|)[!-~\u00c0-\u024f]*")
+BETWEEN_WORDS = b"\xff" * 4  # no id is as large
 PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                           ("length", pa.int64()), ("ids", pa.binary())])
 
@@ -53,28 +64,72 @@ def encode_words(tokenizer: Tokenizer, new: list[bytes]) -> Iterator[tuple[bytes
             start = end
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies: itself where it is printable, else from U+0100."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+class WordEncoder:
+    """Token ids of words.  Each word, and each run of letters or symbols within words, is encoded once and kept.
+
+    Words with special tokens or unusual characters always go through the
+    tokenizer as they are, as do all words of a tokenizer that splits or normalises in another way.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer, self.known, self.known_runs = Tokenizer.from_str(tokenizer_json), {}, {" ": BETWEEN_WORDS}
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        spec = json.loads(tokenizer_json)
+        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.splits = ([n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+                       and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["pattern"] == {"Regex": SPLIT})
+
+    def learn(self, words: set[bytes]) -> None:
+        """Make sure that ``known`` holds every one of ``words``."""
+        if len(self.known) + len(words) > CACHED_WORDS:
+            self.known = {}
+        if len(self.known_runs) > CACHED_WORDS:
+            self.known_runs = {" ": BETWEEN_WORDS}
+        new = [word for word in words if word not in self.known]
+        texts = b" ".join(new).decode("utf-8", "replace").split(" ")
+        plain = [self.splits and PLAIN_WORD.fullmatch(text) is not None for text in texts]
+        self.known.update(encode_words(self.tokenizer, [word for word, p in zip(new, plain) if not p]))
+        # All plain words are cut at once; their ids are then parted again where the spaces were.
+        runs = RUNS.findall(" ".join(compress(texts, plain)).lower())
+        for run in {run for run in runs if run not in self.known_runs}:
+            spelled = run if run.isascii() else run.encode().decode("latin-1").translate(self.letters)
+            self.known_runs[run] = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        ids = b"".join(map(self.known_runs.__getitem__, runs)).split(BETWEEN_WORDS)
+        self.known.update(zip(compress(new, plain), ids))
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks find the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """(doc_id, piece, start, length, ids): every document's tokens in pieces of at most ``capacity``.
 
     ``ids`` holds little-endian unsigned 32-bit numbers and ends with ``end_id``
     at the document's end.  White space always separates this tokenizer's words, so each
-    word is encoded once per task and then looked up.  A null text is empty and
+    word is encoded once and then looked up.  A null text is empty and
     yields one piece, the end id alone.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        tokenizer, known, end = Tokenizer.from_str(tokenizer_json), {}, np.array([end_id], "<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, DOCS_PER_STEP):
                 part = batch.slice(at, DOCS_PER_STEP)
                 texts = [(text or "").encode().split() for text in part["text"].to_pylist()]
-                new = set().union(*texts)
-                if len(known) + len(new) > CACHED_WORDS:
-                    known = {}
-                known.update(encode_words(tokenizer, [w for w in new if w not in known]))
-                rows = []
+                encoder.learn(set().union(*texts))
+                known, rows = encoder.known, []
                 for doc_id, ws in zip(part["doc_id"].to_pylist(), texts, strict=True):
-                    ids = b"".join([known[w] for w in ws]) + end
+                    ids = b"".join(map(known.__getitem__, ws)) + end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start:start + 4 * capacity]
                         rows.append((doc_id, piece, start // 4, len(own) // 4, own))
