@@ -8,6 +8,8 @@ checkpoint root) and return the stored rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ratinglens.operators import collaborative_ranking as ranking
 from ratinglens.operators import (
     catalog_updates, content, evaluation, explore, factorization, features, popularity, sketches)
 from ratinglens.plans import requests
-from ratinglens.streaming import feed
+from ratinglens.streaming import feed, live_tables
 from ratinglens.operators import prepare as prep
 from ratinglens.session import materialize, work_path
 from ratinglens.sources import sinks, tables
@@ -526,10 +528,16 @@ def _run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _collected(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
-    """The folder whose event log now holds everything that has arrived in the feed."""
+def _collected(spark: SparkSession, data_dir: str, out_dir: str | None,
+               refresh: Callable[[SparkSession, str], None] | None = None) -> str:
+    """The folder whose event log now holds everything that has arrived in the feed.
+
+    ``refresh`` updates a live table after each batch, and once more for batches that another job collected.
+    """
     root = _out(spark, out_dir, "feed")
-    _run(feed.collect_events(tables.stream_table(spark, data_dir, "rating_feed"), root))
+    _run(feed.collect_events(tables.stream_table(spark, data_dir, "rating_feed"), root, refresh))
+    if refresh is not None:
+        refresh(spark, root)
     return root
 
 
@@ -551,9 +559,22 @@ def feed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def live_movie_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per movie and day, the count and mean of new ratings, brought up to date with the feed."""
-    root = _collected(spark, data_dir, out_dir)
-    return sinks.replace_table(feed.movie_day_stats(feed.read_events(spark, root)), f"{root}/movie_day_stats")
+    """Per movie and day, the count and mean of new ratings; each batch of events updates the days it touches."""
+    root = _collected(spark, data_dir, out_dir, live_tables.refresh_movie_days)
+    return live_tables.read_live(spark, root, live_tables.MOVIE_DAYS, ["movie_id", "event_date"],
+                                 live_tables.MOVIE_DAYS_SCHEMA)
+
+
+def recommend_after_rating(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Eleven recommendations for every user who rates through the feed, renewed with each batch of events.
+
+    Rerunning with the same ``out_dir`` reads only new events and replaces only the lists of their users.
+    """
+    current = materialize(prep.current_ratings(tables.read_ratings(spark, data_dir)), "current_ratings")
+    feats = materialize(features.item_features(catalog_of(spark, data_dir)), "features")
+    root = _collected(spark, data_dir, out_dir,
+                      lambda session, folder: live_tables.refresh_user_lists(session, folder, current, feats))
+    return live_tables.read_live(spark, root, live_tables.USER_LISTS, ["user_id"], live_tables.USER_LISTS_SCHEMA)
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from frame_rows import rows
 from ratinglens import jobs
 from ratinglens.operators import prepare as P
+from ratinglens.session import work_path
 from ratinglens.sources import tables
-from ratinglens.streaming import feed
+from ratinglens.streaming import feed, live_tables
 
 
 def test_merge_rules(spark):
@@ -89,3 +90,49 @@ def test_feed_jobs_can_share_a_folder_in_any_order(spark, small, tmp_path):
             got = rows(job(spark, str(src), out))
         assert got == want[order[1]]
         assert rows(order[0](spark, str(src), out)) == want[order[0]]
+
+
+def test_user_lists_follow_the_feed_across_a_stop(spark, small, tmp_path):
+    # The feed arrives in three files, the first of them twice; the job stops after the first one.
+    src = tmp_path / "data"
+    feed_dir = src / "rating_feed.parquet"
+    feed_dir.mkdir(parents=True)
+    for name in ("ratings", "movies"):
+        os.symlink(os.path.join(small, f"{name}.parquet"), src / f"{name}.parquet")
+    table = pq.read_table(os.path.join(small, "rating_feed.parquet"))
+    third = table.num_rows // 3
+    pq.write_table(table.slice(2 * third), feed_dir / "part-0.parquet")
+    out = str(tmp_path / "out")
+    first = rows(jobs.recommend_after_rating(spark, str(src), out))
+    # Another job of the same folder reads the next file first; the lists still take it in.
+    pq.write_table(table.slice(0, third), feed_dir / "part-1.parquet")
+    jobs.apply_rating_feed(spark, str(src), out)
+    pq.write_table(table.slice(third, third), feed_dir / "part-2.parquet")
+    pq.write_table(table.slice(2 * third), feed_dir / "part-3.parquet")
+    # A folder left by a stopped run has no success mark and counts for nothing.
+    (tmp_path / "out" / "user_recommendations" / "batch=99").mkdir()
+    resumed = rows(jobs.recommend_after_rating(spark, str(src), out))
+    assert first != resumed
+    assert resumed == rows(jobs.recommend_after_rating(spark, small, str(tmp_path / "whole")))
+
+
+def test_withdrawn_rating_returns_to_the_list(spark):
+    feats = spark.createDataFrame([(i, f"m{i}", [i / 5, 1.0]) for i in range(1, 5)],
+                                  "movie_id long, title string, features array<double>")
+    current = spark.createDataFrame([(1, 1, 4.0, 10), (2, 2, 3.0, 10)],
+                                    "user_id long, movie_id long, rating double, epoch_s long")
+    root = work_path(spark, "live")
+
+    def arrive(batch, events):
+        df = spark.createDataFrame(events, "event_id long, user_id long, movie_id long, rating double, op string, t long")
+        moment = F.timestamp_seconds("t")
+        (df.withColumns({"event_time": moment, "arrival_time": moment}).drop("t")
+         .write.parquet(f"{root}/events/batch={batch}"))
+        live_tables.refresh_user_lists(spark, root, current, feats, n=2)
+        lists = live_tables.read_live(spark, root, live_tables.USER_LISTS, ["user_id"], live_tables.USER_LISTS_SCHEMA)
+        return sorted((r["user_id"], r["rank"], r["movie_id"], r["event_id"]) for r in lists.collect())
+
+    assert arrive(0, [(5, 1, 2, 5.0, "rate", 20), (6, 2, 2, None, "delete", 20)]) == [(1, 1, 3, 5), (1, 2, 4, 5)]
+    assert arrive(1, [(7, 1, 2, None, "delete", 30)]) == [(1, 1, 2, 5), (1, 2, 3, 5)]
+    # Without any rating left there is no profile and no list.
+    assert arrive(2, [(8, 1, 1, None, "delete", 40)]) == []
