@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from ratinglens.operators import collaborative as cf
 from ratinglens.operators import collaborative_ranking as ranking
 from ratinglens.operators import (
-    catalog_updates, content, evaluation, explore, factorization, features, popularity, sketches)
+    catalog_updates, content, evaluation, explore, factorization, features, popularity, similar_refresh, sketches)
 from ratinglens.plans import requests
 from ratinglens.streaming import feed, live_tables
 from ratinglens.operators import prepare as prep
 from ratinglens.session import materialize, work_path
 from ratinglens.sources import sinks, tables
+from ratinglens.sources.versions import NewVersion, TableStore
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -310,6 +311,77 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, n: int = 10,
     return sinks.replace_table(recs, f"{_out(spark, out_dir, 'content')}/profile_recommendations")
 
 
+def _write_similar_titles(version: NewVersion, catalog: DataFrame, old: TableStore | None = None) -> None:
+    """Store features, neighbours and lists of ``catalog``, building on the tables of ``old`` if given."""
+    feats = version.write("item_features", features.item_features(catalog), "movie_id")
+    near = (content.item_neighbors(feats) if old is None else
+            similar_refresh.refreshed_neighbors(old.read("item_features"), old.read("item_neighbors"), feats))
+    near = version.write("item_neighbors", near, "movie_id")
+    version.write("similar_titles", content.titles_from_neighbors(near, feats), "movie_id")
+
+
+def refresh_similar_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply catalog edits to the stored features, neighbours and similar titles; return the lists that changed.
+
+    The first version holds the catalog as it was, and the newest one serves title
+    lookups (:func:`stored_similar_titles`).  Changes are counted from the first version, so
+    running again on the same edits gives the same rows.
+    """
+    store = TableStore(spark, f"{_out(spark, out_dir, 'similar')}/similar_titles")
+    if not store.versions():
+        with store.new_version() as version:
+            _write_similar_titles(version, catalog_of(spark, data_dir))
+    updated = catalog_updates.apply_movie_updates(tables.read_movies(spark, data_dir),
+                                                  tables.read_movie_updates(spark, data_dir))
+    with store.new_version() as version:
+        _write_similar_titles(version, prep.parse_titles(updated), store)
+    return similar_refresh.changed_lists(store.read("similar_titles", 1), store.read("similar_titles"))
+
+
+def stored_similar_titles(spark: SparkSession, out_dir: str, title: str) -> DataFrame:
+    """Similar titles of ``title`` from the tables that :func:`refresh_similar_titles` keeps; nothing is searched."""
+    store = TableStore(spark, f"{out_dir}/similar_titles")
+    found = features.find_title(store.read("item_features"), title).first()
+    return (store.read("similar_titles").where(F.col("movie_id") == F.lit(found and found["movie_id"]).cast("bigint"))
+            .select("title", "rank", "distance"))
+
+
+def daily_recommendation_refresh(spark: SparkSession, data_dir: str, n: int = 11,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Merge new rating events and catalog edits, then replace all taste profiles and recommendations.
+
+    ``is_new`` marks movies that were not on the user's list before any event or
+    edit; these lists are the first stored version.  All tables of a night change
+    together when the last of them is written, and running again on the same input leaves the same tables.
+    """
+    root = _collected(spark, data_dir, out_dir)
+    store = TableStore(spark, f"{root}/daily")
+    if not store.versions():
+        with store.new_version() as version:
+            current = version.write("current_ratings", prep.current_ratings(tables.read_ratings(spark, data_dir)))
+            _write_recommendations(version, current, version.write("movies", tables.read_movies(spark, data_dir)), n)
+    before = store.read("recommendations", 1).select("user_id", "movie_id", F.lit(False).alias("is_new"))
+    merged = feed.merge_ratings(store.read("current_ratings", 1), feed.feed_state(feed.read_events(spark, root)))
+    movies = catalog_updates.apply_movie_updates(store.read("movies", 1), tables.read_movie_updates(spark, data_dir))
+    with store.new_version() as version:
+        _write_recommendations(version, version.write("current_ratings", merged), version.write("movies", movies), n, before)
+    return store.read("recommendations")
+
+
+def _write_recommendations(version: NewVersion, current: DataFrame, movies: DataFrame, n: int,
+                           before: DataFrame | None = None) -> None:
+    """Store features, profiles and the n nearest unseen movies of every user; with ``before``, mark new ones."""
+    p = prep.prepare(current, movies, current)
+    feats = version.write("item_features", features.item_features(p.catalog))
+    kept = version.write("kept", p.kept)
+    profiles = version.write("user_profiles", content.user_profiles(kept, feats))
+    recs = content.recommend_by_profile(profiles, feats, kept, n).withColumn("distance", F.round("distance", 9))
+    if before is not None:
+        recs = recs.join(before, ["user_id", "movie_id"], "left").withColumn("is_new", F.coalesce("is_new", F.lit(True)))
+        recs = recs.select("user_id", "rank", "movie_id", "title", "distance", "is_new")
+    version.write("recommendations", recs, "user_id")
+
+
 # ---- collaborative filtering -------------------------------------------------
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
