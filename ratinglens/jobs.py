@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ratinglens.operators import collaborative as cf
 from ratinglens.operators import collaborative_ranking as ranking
 from ratinglens.operators import (
-    catalog_updates, content, evaluation, explore, factorization, features, popularity, similar_refresh, sketches)
+    catalog_updates, collaborative_blocks, content, evaluation, explore, factorization, features, popularity,
+    similar_refresh, sketches)
 from ratinglens.plans import requests
 from ratinglens.streaming import feed, live_tables
 from ratinglens.operators import prepare as prep
@@ -479,6 +480,12 @@ def collaborative_top_n(spark: SparkSession, data_dir: str, n: int = 10,
     return sinks.replace_table(recs, f"{_out(spark, out_dir, 'collaborative')}/recommendations")
 
 
+def approx_collaborative_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """A faster collaborative top ten for every kept user; see :mod:`collaborative_blocks` for what may differ."""
+    recs = collaborative_blocks.approximate_ranking(_kept(spark, data_dir), n)
+    return _titled(recs, catalog_of(spark, data_dir)).select("user_id", "rank", "movie_id", "estimate", "title")
+
+
 def compare_recommendation_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Held-out ratings found by the popularity, taste-profile and collaborative lists of each user."""
     catalog = catalog_of(spark, data_dir)

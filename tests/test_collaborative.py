@@ -7,6 +7,8 @@ from frame_rows import rows
 from ratinglens import jobs
 from ratinglens.operators import collaborative as cf
 from ratinglens.operators import collaborative_ranking as ranking
+from ratinglens.operators.collaborative_blocks import approximate_ranking
+from ratinglens.session import materialize
 
 TOY = [(1, 1, 5.0), (1, 2, 3.0), (1, 3, 4.0), (2, 1, 4.0), (2, 2, 2.0), (2, 3, 3.0), (2, 4, 5.0),
        (3, 1, 1.0), (3, 2, 5.0), (3, 4, 2.0), (4, 3, 3.0), (4, 4, 3.0)]
@@ -90,3 +92,19 @@ def test_unrated_pairs_count(spark, small):
     users = kept.select("user_id").distinct().count()
     movies = kept.select("movie_id").distinct().count()
     assert ranking.unrated_pairs(kept).count() == users * movies - kept.count()
+
+
+def test_block_ranking_equals_brute_force_where_the_prefix_suffices(spark, small):
+    kept = materialize(jobs.filtered_ratings(spark, small), "kept")
+    for k in (40, 2):
+        assert rows(approximate_ranking(kept, k=k)) == rows(ranking.brute_force_ranking(kept, k=k))
+    assert approximate_ranking(kept.limit(0)).count() == 0
+
+
+def test_block_ranking_finds_nearly_all_of_the_exact_lists(spark, medium):
+    kept = materialize(jobs.filtered_ratings(spark, medium), "kept")
+    exact = ranking.collaborative_ranking(kept)
+    found = approximate_ranking(kept)
+    n_exact = exact.count()
+    assert found.count() == n_exact
+    assert found.join(exact, ["user_id", "movie_id"]).count() >= 0.9 * n_exact
