@@ -1,7 +1,7 @@
 """Find the licence of every file in a tree, from notices in the files and in their folders.
 
-Lines are compared with licence templates by the cosine of sparse TF-IDF
-vectors.  A file takes the licence of its best matching line; a file without one
+Lines, and stretches of long lines that begin like a template, are compared with licence
+templates by the cosine of sparse TF-IDF vectors.  A file takes the licence of its best matching line; a file without one
 inherits from the nearest folder above it that holds a licence file.
 """
 
@@ -45,11 +45,15 @@ def _terms(text: Column) -> Column:
         w, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")), "")
 
 
-def template_vectors(df: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
-    """(term, idf, postings): per term the templates that hold it, with their unit weights."""
-    lines = df.sparkSession.createDataFrame(
+def template_lines(df: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
+    return df.sparkSession.createDataFrame(
         [(name, i, text) for name, texts in templates.items() for i, text in enumerate(texts)],
         "license string, line int, text string")
+
+
+def template_vectors(df: DataFrame, templates: Mapping[str, list[str]]) -> DataFrame:
+    """(term, idf, postings): per term the templates that hold it, with their unit weights."""
+    lines = template_lines(df, templates)
     n = sum(map(len, templates.values()))
     counts = (lines.select("license", "line", F.explode(_terms(F.col("text"))).alias("term"))
               .groupBy("license", "line", "term").agg(F.count(F.lit(1)).alias("tf")))
@@ -60,6 +64,27 @@ def template_vectors(df: DataFrame, templates: Mapping[str, list[str]]) -> DataF
         F.collect_list(F.struct("license", "line", "w")).alias("postings"))
 
 
+def notice_windows(terms: Column, templates: DataFrame) -> Column:
+    """Parts of a line to compare, as arrays of terms: a short line as a whole, and from every word
+    that begins a template as many words as that template has.
+
+    A line of over twice the longest template's words is too long to match as a whole.
+    """
+    begins = [(row["first"], row["n"]) for row in templates.select(_terms(F.col("text")).alias("terms")).select(
+        F.col("terms")[0].alias("first"), F.size("terms").alias("n")).distinct().collect()]
+    known = F.array(*(F.struct(F.lit(first).alias("first"), F.lit(n).alias("n")) for first, n in sorted(begins)))
+    firsts, longest = F.array(*(F.lit(first) for first in sorted({b[0] for b in begins}))), max(n for _, n in begins)
+
+    def windows(own: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(1), F.greatest(F.size(own), F.lit(1))),
+                          lambda i: F.array_contains(firsts, F.get(own, i - 1)))
+        found = F.flatten(F.transform(places, lambda i: F.transform(
+            F.filter(known, lambda b: b["first"] == F.get(own, i - 1)), lambda b: F.slice(own, i, b["n"]))))
+        return F.when(F.size(own) <= 2 * longest, F.array_append(found, own)).otherwise(found)
+
+    return let(terms, windows)
+
+
 def may_match(terms: Column, vectors: DataFrame, min_cosine: float) -> Column:
     """Whether a line shares enough terms with some template to reach ``min_cosine``.
 
@@ -87,9 +112,10 @@ def license_lines(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLAT
     """(path, license, cosine): the best matching line of each file that has one above ``min_cosine``."""
     vectors = materialize(template_vectors(files, templates), "license_terms")
     unseen = float(vectors.agg(F.max("idf")).first()[0])
+    parts = notice_windows(_terms(F.col("text")), template_lines(files, templates))
     lines = (files.where("path IS NOT NULL").select("path", F.explode_outer(F.split("text", "\n")).alias("text"))
-             .select("path", F.xxhash64("text").alias("line_"), _terms(F.col("text")).alias("terms"))
-             .where(may_match(F.col("terms"), vectors, min_cosine)))
+             .select("path", F.explode(parts).alias("terms")).where(may_match(F.col("terms"), vectors, min_cosine))
+             .select("path", F.xxhash64("terms").alias("line_"), "terms").distinct())
     counts = (lines.select("path", "line_", F.explode("terms").alias("term"))
               .groupBy("path", "line_", "term").agg(F.count(F.lit(1)).alias("tf")))
     # The template table is as large as the templates, whatever the corpus.
@@ -129,10 +155,10 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, list[str]] = TEMPLAT
                  .join(rules, "folder").groupBy("in_folder")
                  .agg(F.max_by("rule", F.length("folder")).alias("rule")))
     inherited = materialize(inherited, "folder_licenses")
-    return (files.withColumn("folder_", folder)
+    # The input travels as one column, so its names cannot clash with the helpers'.
+    return (files.select("path", F.struct("*").alias("file")).withColumn("folder", folder)
             .join(own, F.col("path") == F.col("own_path"), "left")
-            .join(inherited, F.col("folder_") == F.col("in_folder"), "left")
-            .withColumns({"license": F.coalesce("own_license", "rule.license"),
-                          "cosine": F.coalesce("own_cosine", "rule.cosine"),
-                          "license_from": F.coalesce("own_path", "rule.path")})
-            .select(*files.columns, "license", "cosine", "license_from"))
+            .join(inherited, F.col("folder") == F.col("in_folder"), "left")
+            .select("file.*", F.coalesce("own_license", "rule.license").alias("license"),
+                    F.coalesce("own_cosine", "rule.cosine").alias("cosine"),
+                    F.coalesce("own_path", "rule.path").alias("license_from")))

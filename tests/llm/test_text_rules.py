@@ -101,3 +101,13 @@ def test_licenses_are_stated_or_inherited(spark):
                    "a/b/c.txt": ("CC-BY-NC-4.0", "a/LICENSE.txt"), "a/b/d.txt": ("Apache-2.0", "a/b/d.txt"),
                    "ab/x": ("MIT", "LICENSE"), "y": ("MIT", "LICENSE"), None: (None, None)}
     assert scan_licenses(files.limit(0)).count() == 0
+
+
+def test_notices_inside_long_lines_are_found(spark):
+    filler = "all rights of this software are reserved to its authors " * 30
+    files = spark.createDataFrame([
+        ("a", f"{filler} Licensed under the MIT License. {filler}", "x", 1), ("b", filler, None, 2), ("c", "MIT", "x", 3),
+        ("d", "Copyright 2024 Example Authors. Licensed under CC BY 4.0. See the LICENSE file for all details.", "x", 4)],
+        "path string, text string, own_path string, rule int")  # columns named like the scan's own
+    got = {r["path"]: (r["license"], r["rule"]) for r in scan_licenses(files).collect()}
+    assert got == {"a": ("MIT", 1), "b": (None, 2), "c": (None, 3), "d": ("CC-BY-4.0", 4)}
