@@ -226,7 +226,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, max_per_anchor: i
         rows = []
         for text, spans in zip(texts, cuts, strict=True):
             kept, at, n_spans = [], 0, 0
-            for start, end in sorted((s["start"], s["end"]) for s in spans):
+            for start, end in sorted((s["start"], s["end"]) for s in (() if spans is None else spans)):
                 if start > at or not n_spans:
                     kept.append(text[at:start])
                     n_spans += 1
@@ -235,11 +235,7 @@ def drop_repeated_bytes(docs: DataFrame, window: int = WINDOW, max_per_anchor: i
             rows.append((len(text) - len(kept), n_spans, kept))
         return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
-    joined = (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-              .join(removed, F.col("doc_id") == F.col("cut_id"), "left"))
-    whole = joined.where("cuts IS NULL").select(
-        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.lit(0).cast("bigint").alias("n_removed"),
-        F.lit(0).cast("bigint").alias("n_spans"), F.col("text").alias("kept"))
-    cut = joined.where("cuts IS NOT NULL").select(
-        "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), without("text", "cuts").alias("left"))
-    return whole.unionByName(cut.select("doc_id", "n_bytes", "left.*"))
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+            .join(removed, F.col("doc_id") == F.col("cut_id"), "left")
+            .select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), without("text", "cuts").alias("left"))
+            .select("doc_id", "n_bytes", "left.*"))
