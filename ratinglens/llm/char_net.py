@@ -1,9 +1,9 @@
 """A small character convolutional network in NumPy that rates whether a string is a secret.
 
 A window shows a stretch of the string and its surroundings.  Each character is
-embedded together with a flag for lying inside the string; one convolution
-with max pooling feeds a logistic output.  Outputs are calibrated to
-probabilities on held-out findings.
+embedded together with a flag for lying inside the string.  The greatest output of each
+filter, and its mean over the string, feed a logistic output.  Outputs are calibrated
+to probabilities on held-out findings.
 """
 
 from __future__ import annotations
@@ -54,8 +54,9 @@ class CharNet:
     @classmethod
     def new(cls, rng: np.random.Generator) -> CharNet:
         fan_in = WIDTH * (EMBEDDING + 1)
-        return cls(rng.normal(0, 0.5, (128, EMBEDDING)), rng.normal(0, (2 / fan_in) ** 0.5, (fan_in, FILTERS)),
-                   np.zeros(FILTERS), rng.normal(0, FILTERS ** -0.5, FILTERS), np.zeros(1))
+        return cls(*(weights.astype(np.float32) for weights in (
+            rng.normal(0, 0.5, (128, EMBEDDING)), rng.normal(0, (2 / fan_in) ** 0.5, (fan_in, FILTERS)),
+            np.zeros(FILTERS), rng.normal(0, FILTERS ** -0.5, 2 * FILTERS), np.zeros(1))))
 
     def weights(self) -> list[np.ndarray]:
         return [self.embedding, self.kernel, self.kernel_bias, self.output, self.output_bias]
@@ -63,26 +64,31 @@ class CharNet:
     def _forward(self, chars: np.ndarray, inside: np.ndarray) -> tuple:
         seen = np.concatenate([self.embedding[chars], inside[:, :, None]], 2)
         patches = np.concatenate([seen[:, k:LENGTH - WIDTH + 1 + k] for k in range(WIDTH)], 2)
-        maps = patches @ self.kernel + self.kernel_bias
-        top = maps.argmax(1)
-        pooled = np.maximum(np.take_along_axis(maps, top[:, None], 1)[:, 0], 0)
-        return patches, top, pooled, pooled @ self.output + self.output_bias[0]
+        maps = patches.reshape(-1, len(self.kernel)) @ self.kernel + self.kernel_bias
+        maps = np.maximum(maps, 0).reshape(len(chars), -1, FILTERS)
+        share = inside[:, WIDTH // 2:LENGTH - WIDTH // 2]
+        share = share / np.maximum(share.sum(1, keepdims=True), 1)
+        pooled = np.concatenate([maps.max(1), (share[:, None] @ maps)[:, 0]], 1)
+        return patches, maps, share, pooled, pooled @ self.output + self.output_bias[0]
 
     def gradients(self, chars: np.ndarray, inside: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        patches, top, pooled, out = self._forward(chars, inside)
-        error = (_sigmoid(out) - labels) / len(labels)
-        back = error[:, None] * self.output * (pooled > 0)
-        rows = np.arange(len(labels))[:, None]
-        strongest = patches[rows, top]  # rows x filters x patch
-        kernel = np.einsum("nfp,nf->pf", strongest, back)
-        patch_error = (back[:, :, None] * self.kernel.T).reshape(*back.shape, WIDTH, EMBEDDING + 1)
-        embedding = np.zeros_like(self.embedding)
+        patches, maps, share, pooled, out = self._forward(chars, inside)
+        error = ((_sigmoid(out) - labels) / len(labels)).astype(np.float32)
+        back = error[:, None] * self.output
+        map_error = share[:, :, None] * back[:, None, FILTERS:]
+        rows, filters = np.arange(len(labels))[:, None], np.arange(FILTERS)
+        map_error[rows, maps.argmax(1), filters] += back[:, :FILTERS]
+        map_error = (map_error * (maps > 0)).reshape(-1, FILTERS)
+        kernel = patches.reshape(len(map_error), -1).T @ map_error
+        patch_error = (map_error @ self.kernel.T).reshape(*maps.shape[:2], WIDTH, EMBEDDING + 1)
+        char_error = np.zeros((*chars.shape, EMBEDDING), np.float32)
         for k in range(WIDTH):
-            np.add.at(embedding, chars[rows, top + k], patch_error[:, :, k, :EMBEDDING])
-        return [embedding, kernel, back.sum(0), pooled.T @ error, error.sum(keepdims=True)]
+            char_error[:, k:LENGTH - WIDTH + 1 + k] += patch_error[:, :, k, :EMBEDDING]
+        embedding = np.eye(len(self.embedding), dtype=np.float32)[chars.ravel()].T @ char_error.reshape(-1, EMBEDDING)
+        return [embedding, kernel, map_error.sum(0), pooled.T @ error, error.sum(keepdims=True)]
 
     def outputs(self, windows: list[tuple[str, int, int]]) -> np.ndarray:
-        parts = [self._forward(*encode(windows[i:i + 512]))[3] for i in range(0, len(windows), 512)]
+        parts = [self._forward(*encode(windows[i:i + 512]))[-1] for i in range(0, len(windows), 512)]
         return np.concatenate(parts) if parts else np.empty(0)
 
     def probabilities(self, windows: list[tuple[str, int, int]]) -> np.ndarray:

@@ -3,12 +3,13 @@
 Three patterns find assigned passwords and keys, access key ids and long
 hexadecimal strings.  A character network then rates every other long token
 together with its surroundings and adds those it takes for secrets.  It is
-trained on labelled findings; where none are supplied, the patterns label
-the candidates of all documents.
+trained on labelled findings; where none are supplied, keys made at random are put in the
+place of candidates from all documents.
 """
 
 from __future__ import annotations
 
+import random
 import re
 import warnings
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratinglens.llm.char_net import BEFORE, CharNet, calibrate, fit, windows_of
+from ratinglens.llm.made_findings import made_findings
 from ratinglens.llm.text import bounded_sample
 from ratinglens.session import materialize
 
@@ -29,6 +31,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 KINDS = ("assign", "access", "hex", "learned")
 MAX_FINDINGS = 10_000
+MADE_FINDINGS = 6_000
 MIN_RECALL = 0.95
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
 FINDING_TYPE = "array<struct<before: string, secret: string, after: string, label: int>>"
@@ -73,33 +76,40 @@ def label_findings(docs: DataFrame) -> DataFrame:
 
 
 def train_net(findings: DataFrame, max_findings: int = MAX_FINDINGS, min_recall: float = MIN_RECALL,
-              seed: int = 7) -> CharNet | None:
+              seed: int = 7, made: int = 0) -> CharNet | None:
     """A calibrated network from about ``max_findings`` findings of each label.
 
-    None, with a warning, if a label has fewer than four.  The labels are sampled
+    None, with a warning, if a label has fewer than four secrets.  The labels are sampled
     apart, so secrets that are rare in a large corpus still train the network.
+    With ``made`` above zero, as many random keys replace the findings of label 1, in the surroundings
+    of all findings, and as many harmless tokens join those of label 0.
     Every secret is also shown without its surroundings, so that the network
-    learns its shape and not only the word before it.  One finding in four is
-    kept for calibration.
+    learns its shape and not only the word before it.  One secret in four, with all its
+    findings, and whole shapes of made keys are kept for calibration.
     """
     findings = findings.select("before", "secret", "after", "label").where("label IS NOT NULL AND length(secret) > 0")
     findings = materialize(findings.distinct(), "findings")
-    sample = pd.concat([bounded_sample(findings.where(F.col("label") == label), "secret", max_findings).toPandas()
-                        for label in (0, 1)]).fillna("")
-    sample = sample.sort_values(["secret", "before", "after"], ignore_index=True)
+    sample = pd.concat([
+        bounded_sample(findings.where(F.col("label") == label), F.struct("before", "secret", "after"), max_findings).toPandas()
+        for label in (0, 1)]).fillna("").sort_values(["secret", "before", "after"], ignore_index=True)
     rng = np.random.default_rng(seed)
+    rows = [(*row, False) for row in sample.itertuples(index=False)]
+    if made:
+        surroundings = [(before, after) for before, _, after, *_ in rows]
+        words = sorted({word for before, after in surroundings for word in re.findall(r"[A-Za-z]{3,}", before + " " + after)})
+        rows = [row for row in rows if row[3] == 0] + list(made_findings(surroundings, words, made, random.Random(seed)))
     windows, labels, held = [], [], []
-    nth = {0: 0, 1: 0}
-    for row in sample.itertuples():
-        nth[row.label] += 1
-        for before, after in {(row.before, row.after), ("", "")} if row.label else {(row.before, row.after)}:
-            own = windows_of(before + row.secret + after, len(before), len(before) + len(row.secret))
+    nth: dict[int, dict[str, int]] = {0: {}, 1: {}}
+    for before, secret, after, label, unseen in rows:
+        number = nth[label].setdefault(secret, len(nth[label]) + 1)
+        for left, right in {(before, after), ("", "")} if label else {(before, after)}:
+            own = windows_of(left + secret + right, len(left), len(left) + len(secret))
             windows += own
-            labels += [row.label] * len(own)
-            held += [nth[row.label] % 4 == 0] * len(own)
+            labels += [label] * len(own)
+            held += [unseen or number % 4 == 0] * len(own)
     labels, held = np.array(labels), np.array(held, bool)
-    if min(nth.values()) < 4:
-        warnings.warn(f"secrets are found by patterns alone: {nth[1]} secrets and {nth[0]} other findings "
+    if min(map(len, nth.values())) < 4:
+        warnings.warn(f"secrets are found by patterns alone: {len(nth[1])} secrets and {len(nth[0])} other findings "
                       "are too few to train the network", stacklevel=2)
         return None
     net = CharNet.new(rng)
@@ -137,8 +147,8 @@ def redact(text: str, spans: list[Span], mark: str = "<SECRET>") -> str:
 
 
 def default_net(docs: DataFrame) -> CharNet | None:
-    """A network trained on the pattern-labelled candidates of all documents."""
-    return train_net(label_findings(docs))
+    """A network trained on made keys among the candidates of all documents."""
+    return train_net(label_findings(docs), made=MADE_FINDINGS)
 
 
 def secret_spans(text: Column, net: CharNet | None) -> Column:

@@ -49,7 +49,7 @@ def drop_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
                      docs["doc_id"].eqNullSafe(ids["dropped_id"]), "left_anti")
 
 
-def bounded_sample(df: DataFrame, key: str, bound: int) -> DataFrame:
+def bounded_sample(df: DataFrame, key: str | Column, bound: int) -> DataFrame:
     """About ``bound`` rows chosen by a hash of ``key``, the same ones on every run; all rows if fewer."""
     every = -(-df.count() // bound) or 1
     return df if every == 1 else df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(every)) == 0)
