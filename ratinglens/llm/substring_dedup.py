@@ -71,8 +71,10 @@ def segments(hashes: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.nda
     groups = sum(factor * hashes[k:len(hashes) - ANCHOR_WORDS + 1 + k] for k, factor in enumerate(FACTORS))
     groups = _mix(groups)
     place = np.uint64((1 << 24) - 1)
-    ranked = groups & ~place | np.arange(len(groups), dtype=np.uint64)
-    anchor_at = (_least_of_next(ranked, window - ANCHOR_WORDS + 1) & place).astype(np.int64)
+    ranked = groups & ~place | np.arange(len(groups), dtype=np.uint64) & place
+    least = _least_of_next(ranked, window - ANCHOR_WORDS + 1)
+    # The low bits hold a place's last 24 bits; it lies at most a window further on, which gives the others.
+    anchor_at = np.arange(len(least)) + ((least - np.arange(len(least), dtype=np.uint64)) & place).astype(np.int64)
     row = np.repeat(np.arange(len(sizes)), sizes)[:len(anchor_at)]
     valid = np.arange(len(anchor_at)) + window <= ends[row]
     new = np.ones(len(anchor_at), bool)
