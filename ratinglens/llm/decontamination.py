@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ratinglens.llm.text import broadcast_below, drop_documents, let, shingle, words
+from ratinglens.llm.text import MAX_BROADCAST_IDS, broadcast_below, drop_documents, let, shingle, words
 from ratinglens.session import materialize
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 50_000_000
 
 
 def text_shingles(text: Column, size: int) -> Column:
@@ -33,15 +34,16 @@ def text_shingles(text: Column, size: int) -> Column:
 def item_signatures(items: DataFrame, min_containment: float) -> DataFrame:
     """(signed_item, h): hashes of each item's signature shingles.
 
-    ``items`` has item_key, one for each text, and its distinct ``shingles``.  Within an item, shingles
-    that few other items share come first and the smallest hash breaks ties, so a
-    phrase common to many items rarely signs any.
+    ``items`` has item_key, one for each text, and its distinct ``shingles``.  The signature is a
+    weighted MinHash: hashes become exponential draws whose rate is the shingle's weight, one over the number of
+    items that hold it, and the smallest draws sign.  A phrase common to many items so rarely signs any.
     """
     hashed = items.select("item_key", F.size("shingles").alias("n"), F.explode("shingles").alias("s")).select(
         "item_key", "n", F.xxhash64("s").alias("h"))
     shared = hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n_items"))
     largest = F.pow(F.lit(2.0), F.floor(F.log2("n")) + 1) - 1
-    order = W.partitionBy("item_key").orderBy("n_items", "h")
+    uniform = (F.pmod("h", F.lit(1 << 52)) + 1) / F.lit(float(1 << 52))
+    order = W.partitionBy("item_key").orderBy(-F.log(uniform) * F.col("n_items"), "h")
     return (hashed.join(shared, "h").withColumn("k", F.row_number().over(order))
             .where(F.col("k") <= F.floor(largest * F.lit(1 - min_containment) + 1e-9) + 1)
             .select(F.col("item_key").alias("signed_item"), "h").distinct())
@@ -70,11 +72,13 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
         windows.join(broadcast_below(signatures, signatures.count(), BROADCAST_ROWS), "h")
         .select(F.col("doc_id").alias("found_doc"), F.col("signed_item").alias("item_key")).distinct(), "candidates")
     pairs = candidates.join(items, "item_key")
+    n_bytes = pairs.agg(F.sum(F.octet_length(F.concat_ws(" ", "shingles")))).first()[0] or 0
+    # Only texts with a candidate go on, so few are shuffled where the pairs are too large to broadcast.
+    ids = broadcast_below(candidates.select(F.col("found_doc").alias("id_")).distinct(), candidates.count(), MAX_BROADCAST_IDS)
     shared = F.array_intersect("shingles", text_shingles(F.col("text"), shingle_words))
     return (
-        docs.select("doc_id", "text")
-        .join(broadcast_below(pairs, candidates.count(), BROADCAST_ROWS // 10),
-              F.col("doc_id").eqNullSafe(F.col("found_doc")))
+        docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id_")), "left_semi")
+        .join(broadcast_below(pairs, n_bytes, BROADCAST_BYTES), F.col("doc_id").eqNullSafe(F.col("found_doc")))
         .select("doc_id", "item_id", F.size("shingles").alias("n"), F.size(shared).alias("n_shared"))
         .groupBy("doc_id", "item_id")
         .agg(F.max_by("n", F.col("n_shared") / F.col("n")).alias("n_shingles"),

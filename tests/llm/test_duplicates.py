@@ -11,7 +11,7 @@ from ratinglens.llm.decontamination import contained_items, drop_contaminated
 from ratinglens.llm.fm_index import FMIndex
 from ratinglens.llm.simhash import build_tree, keep_one_per_group, linked_codes, simhash_groups
 from ratinglens.llm.simhash import _route as route
-from ratinglens.llm.substring_dedup import drop_repeated_passages, repeated_passages
+from ratinglens.llm.substring_dedup import drop_repeated_passages, repeated_passages, segments
 
 
 def roots(nodes, links):
@@ -117,6 +117,17 @@ def test_crowded_anchors_give_the_same_passages(docs):
     assert covered(repeated_passages(docs)) == covered(repeated_passages(docs, max_per_anchor=1))
 
 
+def test_repeats_meet_in_a_document_of_over_2_to_the_24_words():
+    n, passage = (1 << 24) + 5000, 40
+    hashes = np.random.default_rng(3).integers(0, 1 << 63, n, np.uint64)
+    hashes[n - 2000:n - 2000 + passage] = hashes[100:100 + passage]
+    anchor, content, _, start, _ = segments(hashes, np.array([n]), 20)
+    def inner(begin):  # segments wholly inside the passage
+        at = np.flatnonzero((start > begin) & (start < begin + 15))
+        return list(zip(anchor[at], content[at], start[at] - begin, strict=True))
+    assert inner(100) and inner(100)[:-1] == inner(n - 2000)[:-1]
+
+
 def test_fm_index_finds_earlier_windows():
     rng = np.random.default_rng(0)
     for size, symbols, length in ((3000, 3, 6), (3000, 40, 2), (5, 2, 3)):
@@ -146,6 +157,28 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert contained_items(docs, benchmark.limit(0)).count() == 0 == contained_items(docs.limit(0), benchmark).count()
 
 
+def test_containment_matches_brute_force(spark):
+    rng = random.Random(9)
+    phrase, vocabulary = "choose the one right answer to this", [f"w{i}" for i in range(400)]
+    items = [phrase + " " + " ".join(rng.choices(vocabulary, k=rng.randint(1, 40))) for _ in range(60)]
+    texts = []
+    for item in items * 2:  # whole items, and items with a word changed here and there
+        ws = item.split()
+        for at in rng.sample(range(len(ws)), rng.choice([0, 1, 1, 2])):
+            ws[at] = "Other"
+        texts.append(" ".join(rng.choices(vocabulary, k=50) + ws + rng.choices(vocabulary, k=50)))
+
+    def shingles(text):
+        ws = text.lower().split()
+        return {tuple(ws[i:i + 5]) for i in range(len(ws) - 4)}
+
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items)
+                if len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))}
+    got = contained_items(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                          spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == expected and len(expected) > 60
+
+
 def test_texts_that_share_an_item_id_are_each_found(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(30)]
     benchmark = spark.createDataFrame([(i % 2, text) for i, text in enumerate(texts)], "item_id bigint, text string")
