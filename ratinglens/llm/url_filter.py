@@ -16,11 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REJECT_AT = 2
-STRICT_TERMS = ("casino", "escort", "hentai", "malware", "phishing", "porn", "porno", "pornhub", "roulette", "spam",
-                "viagra", "warez", "xxx")
-SOFT_TERMS = ("ads", "adult", "bet", "bets", "bonus", "cam", "cams", "cheap", "crack", "dating", "deal", "farm", "free",
-              "hack", "hot", "jackpot", "loan", "loans", "nude", "pharmacy", "pills", "poker", "prize", "sex", "sexy",
-              "slots", "torrent", "track", "win", "x")
+# Words of sites that hold no text worth reading, in English, German, French and Spanish.
+STRICT_TERMS = tuple("""
+    bdsm blowjob bukkake casino casinos cumshot escort escorts gangbang hentai kasino keygen keygens malware milf milfs
+    phishing porn porno pornhub pornos pornografia pornographie putas redtube roulette spam spyware viagra cialis
+    voyeurweb warez xhamster xnxx xvideos xxx youporn""".split())
+# Words that harmless pages use too; only several different ones count against a page.
+SOFT_TERMS = tuple("""
+    ads adult adulte adultos amateur apuestas apuesta bet bets betting bonus cam cams cheap crack cracked cracks credito
+    dating deal deals desnudas erotic erotica erotik erotique farm free gambling geil glücksspiel gratis gratuit hack
+    hacks hot jackpot kostenlos kredit loan loans lottery lotto nackt nude nudes nues paris-sportifs payday pharmacy
+    pills poker prize promo putes rencontres replica serial sex sexe sexo sexy singles slots spielautomaten sportwetten
+    sweepstakes torrent torrents track tragaperras webcam wetten win""".split())
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:

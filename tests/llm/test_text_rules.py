@@ -1,5 +1,6 @@
 """Quality rules, URL filters, sharding, licence scans: small made-up rows against brute force."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ratinglens.llm.license_scan import scan_licenses
 from ratinglens.llm.quality_rules import keep_good_documents, quality_rules
 from ratinglens.llm.sharding import fill_table, place_on_shards
-from ratinglens.llm.url_filter import filter_urls
+from ratinglens.llm.url_filter import SOFT_TERMS, STRICT_TERMS, filter_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 GOOD = "the quick brown fox number{0} jumps over one lazy dog while river{0} flows to the quiet sea"
@@ -74,6 +75,24 @@ def test_url_verdicts(spark):
     assert filter_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_vocabulary_equals_a_word_search(spark):
+    """Every verdict equals a search of the URL's words for the terms, one after the other."""
+    rng = random.Random(3)
+    pieces = [*STRICT_TERMS[:9], *SOFT_TERMS, *["news", "essex", "x", "walk", "2024", "freedom", "Ads"] * 12]
+    urls = ["http://h.org/" + "".join(rng.choice(pieces) + rng.choice(["/", "-", "?a=", "", "."]) for _ in range(4)) for _ in range(400)]
+
+    def weight(url):
+        def alone(term):
+            return re.search(rf"(?<![^\W_]){re.escape(term)}(?![^\W_])", url.lower()) is not None
+        return 2 * sum(map(alone, STRICT_TERMS)) + sum(map(alone, SOFT_TERMS))
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    got = {r["page_id"]: (r["weight"], r["verdict"]) for r in filter_urls(pages).collect()}
+    assert got == {i: (weight(url), "block" if weight(url) > 1 else "allow") for i, url in enumerate(urls)}
+    clean = spark.createDataFrame([(1, "https://h.org/free/walks?ref=x")], "page_id bigint, url string")
+    assert filter_urls(clean).first()["verdict"] == "allow"
+
+
 def test_shard_table_is_even_and_stable():
     before, after = fill_table(["a", "b", "c", "d", "e"], 1009), fill_table(["a", "b", "c", "d"], 1009)
     assert max(Counter(before).values()) - min(Counter(before).values()) <= 1
