@@ -112,11 +112,10 @@ def _logit(p: Column) -> Column:
 
 
 def _shrink(groups: DataFrame, prior: Column) -> DataFrame:
-    """Add ``rate``: each group's share of good documents, drawn towards its ``prior``.
+    """Add ``strength``: how many documents the ``prior`` of a group's share of good ones counts for.
 
-    ``groups`` has n and good (a sum of probabilities).  The prior counts as
-    many documents as the spread of the shares beyond chance supports: method of
-    moments for a beta-binomial.
+    ``groups`` has n and good (a sum of probabilities).  The strength is what
+    the spread of the shares beyond chance supports: method of moments for a beta-binomial.
     """
     share = F.col("good") / F.col("n")
     chance = F.sum(prior * (1 - prior))
@@ -126,7 +125,15 @@ def _shrink(groups: DataFrame, prior: Column) -> DataFrame:
     low, high = STRENGTHS
     between = ((found["spread"] or 0) - (found["chance"] or 0)) / ((found["most"] or 0) - (found["chance"] or 0) or 1)
     strength = min(high, max(low, 1 / between - 1)) if between > 0 else high
-    return groups.withColumn("rate", (F.col("good") + prior * strength) / (F.col("n") + strength))
+    return groups.withColumn("strength", F.lit(float(strength)))
+
+
+def _rate(group: str, prior: Column, without: Column | None = None) -> Column:
+    """The share of good documents in ``group``, drawn towards ``prior``; ``without`` leaves one document out."""
+    n, good, strength = (F.col(f"{group}.{name}") for name in ("n", "good", "strength"))
+    if without is not None:
+        n, good = n - 1, F.greatest(good - without, F.lit(0.0))
+    return (good + prior * strength) / (n + strength)
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang",
@@ -163,12 +170,15 @@ def classify_quality(docs: DataFrame, labels: DataFrame, site: str = "source", s
     totals = materialize(scored.groupBy("site", "section").agg(F.count(F.lit(1)).alias("n"), F.sum("p_text").alias("good")),
                          "sections")
     sites = _shrink(totals.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good")), F.lit(overall))
-    sites = sites.select(F.col("site").alias("site_"), F.col("rate").alias("p_site"))
-    sections = _shrink(totals.join(sites, F.col("site").eqNullSafe(F.col("site_"))), F.col("p_site")).select(
-        "site_", F.col("section").alias("section_"), "p_site", F.col("rate").alias("p_section"))
+    sites = sites.select(F.col("site").alias("site_"), F.struct("n", "good", "strength").alias("of_site"))
+    sections = _shrink(totals.join(sites, F.col("site").eqNullSafe(F.col("site_"))), _rate("of_site", F.lit(overall))).select(
+        "site_", F.col("section").alias("section_"), "of_site", F.struct("n", "good", "strength").alias("of_part"))
     # The text's evidence and the section's record are independent views on top of the corpus rate.
     odds = _logit(F.col("p_text")) + _logit(F.col("p_section")) - _logit(F.lit(overall))
+    # A document does not count towards the record that judges it.
     rated = (scored.join(sections, F.col("site").eqNullSafe(F.col("site_")) & F.col("section").eqNullSafe(F.col("section_")))
+             .withColumn("p_site", _rate("of_site", F.lit(overall), F.col("p_text")))
+             .withColumn("p_section", _rate("of_part", F.col("p_site"), F.col("p_text")))
              .withColumn("p_good", 1 / (1 + F.exp(-odds))))
     stops = (rated.join(held_out, F.col("doc_id") == F.col("held_id")).groupBy(F.col("section").alias("of_section"))
              .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("p_good", MIN_STOPPED).alias("stop")))
