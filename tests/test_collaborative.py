@@ -1,5 +1,7 @@
 """Neighbourhood models on the hand-computed example, and ranking properties."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,14 @@ def test_four_models(spark, toy, min_k, want):
     assert got == want
 
 
+def test_tables_of_users_and_movies_are_not_gathered_for_a_broadcast(spark, toy):
+    predictions = cf.knn_predictions(*toy)
+    predictions.collect()
+    plan = predictions._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan
+    assert not [keys for keys in re.findall(r"BroadcastHashJoin (\[.*?\])", plan) if re.search("_id|u#|v#", keys)]
+
+
 def test_biases(spark, toy):
     b = cf.baseline_biases(toy[0])
     bu = b.users.where("user_id = 1").first().bu
