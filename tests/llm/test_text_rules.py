@@ -58,6 +58,13 @@ def test_quality_without_trusted_or_rows(spark, docs):
     assert kept.columns == docs.columns and kept.where("doc_id >= 60 AND doc_id < 80").count() == 0
 
 
+def test_every_trusted_document_counts(spark, docs):
+    few = spark.range(60).toDF("doc_id")
+    many = few.unionByName(spark.range(1_000, 401_000).toDF("doc_id"))
+    scores = [{r["doc_id"]: (r["score"], r["kept"]) for r in quality_rules(docs, trusted).collect()} for trusted in (few, many)]
+    assert scores[0] == scores[1]
+
+
 def test_url_verdicts(spark):
     rules = [("allow", "com", "/"), ("block", "shop.com", "/en/"), ("block", "net", "/es/")]
     urls = ["http://A.Shop.com/en/1", "http://shop.com/de/casino", "http://xcom/en/", "https://b.net/es/?q=1", "http://net#x",
