@@ -1,9 +1,12 @@
 """Cleaning, activity filters, dates and title parsing on small hand-made inputs."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from frame_rows import rows
+from ratinglens import jobs
 from ratinglens.operators import prepare as P
 
 
@@ -112,3 +115,8 @@ def test_prepare_is_rerunnable(spark, small, tmp_path):
     a = rows(jobs.prepare_rating_tables(spark, small, out))
     b = rows(jobs.prepare_rating_tables(spark, small, out))
     assert a == b and len(a) > 0
+
+
+def test_only_ratings_of_eligible_movies_are_shuffled_for_the_user_filter(spark, small):
+    plan = jobs.prepared(spark, small).kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"BroadcastHashJoin \[movie_id#\d+L\].*LeftSemi", plan)
