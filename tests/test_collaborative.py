@@ -60,6 +60,13 @@ def test_tables_of_users_and_movies_are_not_gathered_for_a_broadcast(spark, toy)
     assert not [keys for keys in re.findall(r"BroadcastHashJoin (\[.*?\])", plan) if re.search("_id|u#|v#", keys)]
 
 
+def test_pairs_of_users_are_not_shuffled(spark, toy):
+    train, _ = toy
+    for sims in (cf.user_similarity(train), cf.user_similarity(cf.full_training(train), "cosine")):
+        keys = re.findall(r"hashpartitioning\((.*?)\)", sims._jdf.queryExecution().executedPlan().toString())
+        assert keys and not [k for k in keys if len(re.findall(r"\b(?:user_id|neighbor_id|other_id|u|v)#", k)) > 1]
+
+
 def test_biases(spark, toy):
     b = cf.baseline_biases(toy[0])
     bu = b.users.where("user_id = 1").first().bu
