@@ -37,3 +37,8 @@ def test_profile_batch_positions(spark, small, tmp_path):
 def test_every_request_gets_one_row(spark, small):
     served = jobs.serve_recommendation_requests(spark, small)
     assert served.count() == tables.read_rec_requests(spark, small).count()
+
+
+def test_all_kinds_of_requests_read_stored_ratings(spark, small):
+    plan = jobs.serve_recommendation_requests(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "kept-" in plan and "/ratings.parquet" not in plan and "/rating_feed.parquet" not in plan
