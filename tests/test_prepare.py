@@ -120,3 +120,13 @@ def test_prepare_is_rerunnable(spark, small, tmp_path):
 def test_only_ratings_of_eligible_movies_are_shuffled_for_the_user_filter(spark, small):
     plan = jobs.prepared(spark, small).kept._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"BroadcastHashJoin \[movie_id#\d+L\].*LeftSemi", plan)
+
+
+def test_partitions_of_current_ratings_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(P, "ROWS_PER_PARTITION", 10)
+    log = spark.createDataFrame([(u, m, r, 1_000_000 + t) for u in range(8) for m in range(9) for t, r in enumerate((2.0, 4.5))],
+                                "user_id long, movie_id long, rating double, epoch_s long")
+    current = P.current_ratings(log)
+    assert current.rdd.getNumPartitions() == 15
+    assert rows(current) == rows(log.where("rating = 4.5"))
+    assert P.current_ratings(log.limit(0)).count() == 0
