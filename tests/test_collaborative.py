@@ -67,6 +67,17 @@ def test_pairs_of_users_are_not_shuffled(spark, toy):
         assert keys and not [k for k in keys if len(re.findall(r"\b(?:user_id|neighbor_id|other_id|u|v)#", k)) > 1]
 
 
+@pytest.mark.parametrize("kind,support,k", [("msd", 1, 2), ("cosine", 2, 1), ("cosine", 1, 40)])
+def test_neighbors_are_chosen_in_blocks_of_users(spark, toy, kind, support, k):
+    train, _ = toy
+    pairs = train.select("split", "user_id").distinct().crossJoin(train.select("movie_id").distinct())
+    found = cf.rating_neighbors(pairs, train, kind, support, k)
+    every = cf.with_similarity(cf.neighbor_candidates(pairs, cf.as_raters(train), train), kind, support)
+    assert rows(found) == rows(cf.top_neighbors(every, k).select(found.columns))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Window" not in plan and "Generate" not in plan
+
+
 def test_biases(spark, toy):
     b = cf.baseline_biases(toy[0])
     bu = b.users.where("user_id = 1").first().bu
