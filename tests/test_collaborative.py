@@ -9,7 +9,7 @@ from frame_rows import rows
 from ratinglens import jobs
 from ratinglens.operators import collaborative as cf
 from ratinglens.operators import collaborative_ranking as ranking
-from ratinglens.operators.collaborative_blocks import approximate_ranking
+from ratinglens.operators.collaborative_blocks import BlockRanking, approximate_ranking
 from ratinglens.session import materialize
 
 TOY = [(1, 1, 5.0), (1, 2, 3.0), (1, 3, 4.0), (2, 1, 4.0), (2, 2, 2.0), (2, 3, 3.0), (2, 4, 5.0),
@@ -108,6 +108,23 @@ def test_pruned_ranking_equals_brute_force(spark, odd):
     assert a == b
 
 
+@pytest.mark.parametrize("k,min_k,sim,support", [(40, 1, "msd", 1), (2, 2, "cosine", 2), (3, 3, "msd", 1)])
+def test_lists_are_exact_however_short_the_first_prefix(spark, k, min_k, sim, support):
+    rated = [(u, m, float((u * m) % 5 + 1)) for u in range(1, 31) for m in range(1, 61) if (u * 7 + m * m) % 23 == u % 3]
+    kept = spark.createDataFrame(rated, "user_id long, movie_id long, rating double")
+    found = ranking.collaborative_ranking(kept, 3, k, min_k, sim, support, places=1)
+    assert rows(found) == rows(ranking.brute_force_ranking(kept, 3, k, min_k, sim, support))
+    some = ranking.collaborative_ranking(kept, 3, k, min_k, sim, support, users=kept.where("user_id < 4"))
+    assert rows(some) == rows(found.where("user_id < 4"))
+
+
+def test_neighbours_travel_once_per_block_of_users(spark, small):
+    kept = materialize(jobs.filtered_ratings(spark, small), "kept")
+    plan = BlockRanking(kept, 10).rank()._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert "FlatMapGroupsInArrow" in plan and "Window" not in plan and not [k for k in keys if "other_id" in k]
+
+
 def test_recommendations_are_unrated_and_in_range(spark, small):
     kept = jobs.prepared(spark, small).kept
     recs = ranking.collaborative_ranking(kept, 10)
